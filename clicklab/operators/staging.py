@@ -98,3 +98,14 @@ def stage_assignments(raw: DataFrame, mapping: Mapping[str, str] | None = None,
                                           F.asc_nulls_last("variant"),
                                           F.asc_nulls_last("experiment_name"),
                                           F.asc_nulls_last("experiment_id")])
+
+
+def flag_new_users(users: DataFrame, start: str = "2025-09-01 00:00:00", days: int = 30) -> DataFrame:
+    """One row per user: earliest non-NULL signup and whether it falls on or before
+    ``start + days`` (24-hour days); NULL when the signup is unknown."""
+    from clicklab.functions import add_days
+    limit = add_days(F.lit(start).cast("timestamp_ntz"), days)
+    return (users.where(F.col("user_id").isNotNull())
+                 .groupBy("user_id").agg(F.min("signup_ts").alias("signup_ts"))
+                 .withColumn("new_user", F.when(F.col("signup_ts").isNotNull(),
+                                                F.col("signup_ts") <= limit)))
