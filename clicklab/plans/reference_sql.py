@@ -160,3 +160,427 @@ CONVERSION_SUMMARY_SQL = "WITH " + OUTCOMES_CTE + """
 SELECT variant, count(*) AS users, CAST(sum(purchased) AS BIGINT) AS conversions,
        sum(purchased) / count(*) AS conversion_rate, avg(revenue) AS revenue_per_user
 FROM user_outcomes WHERE variant IS NOT NULL GROUP BY variant"""
+
+# ---------------------------------------------------------------------------------
+# Staging
+# ---------------------------------------------------------------------------------
+
+STAGE_USERS_SQL = """
+SELECT CAST(user_id AS BIGINT) AS user_id, signup_ts, country, device_type, is_new_user
+FROM shop_users WHERE user_id IS NOT NULL"""
+
+STAGE_PRODUCTS_SQL = """
+SELECT CAST(product_id AS BIGINT) AS product_id, category, CAST(base_price AS DOUBLE) AS base_price
+FROM catalog_products WHERE product_id IS NOT NULL"""
+
+STAGE_SESSIONS_SQL = "WITH " + STAGED_SESSIONS_CTE + "\nSELECT * FROM staged_sessions"
+
+STAGE_ASSIGNMENTS_SQL = "WITH " + STAGED_ASSIGNMENTS_CTE + "\nSELECT * FROM staged_assignments"
+
+VARIANT_SPLIT_SQL = "WITH " + STAGED_ASSIGNMENTS_CTE + """
+SELECT variant, count(*) AS users FROM staged_assignments GROUP BY variant"""
+
+RUN_ALL_STAGING_SQL = "WITH " + STAGED_ASSIGNMENTS_CTE + """
+SELECT 'users' AS table_name, (SELECT count(*) FROM shop_users WHERE user_id IS NOT NULL) AS rows
+UNION ALL SELECT 'products', (SELECT count(*) FROM catalog_products WHERE product_id IS NOT NULL)
+UNION ALL SELECT 'experiment_assignments', (SELECT count(*) FROM staged_assignments)
+UNION ALL SELECT 'sessions', (SELECT count(*) FROM web_sessions WHERE session_id IS NOT NULL)"""
+
+FLAG_NEW_USERS_SQL = """
+SELECT user_id, min(signup_ts) AS signup_ts,
+       CASE WHEN min(signup_ts) IS NULL THEN NULL
+            ELSE min(signup_ts) <= TIMESTAMP '2025-09-01 00:00:00' + INTERVAL 30 DAY END AS new_user
+FROM shop_users WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+# ---------------------------------------------------------------------------------
+# Cleaning
+# ---------------------------------------------------------------------------------
+
+QUARANTINE_SQL = f"""
+SELECT event_id, event_ts, user_id, session_id,
+       CASE WHEN {lenient_ts('event_ts')} IS NULL THEN 'missing_event_ts'
+            WHEN {lenient_id('user_id')} IS NULL THEN 'missing_user_id'
+            ELSE 'missing_session_id' END AS reason
+FROM event_log
+WHERE {lenient_ts('event_ts')} IS NULL OR {lenient_id('user_id')} IS NULL
+   OR {lenient_id('session_id')} IS NULL"""
+
+DEDUPLICATE_EVENT_LOG_SQL = """
+SELECT event_id, event_ts, user_id, session_id, product_id, event_type, price_paid, quantity,
+       discount_amount, properties, received_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_ts ASC NULLS LAST,
+           event_ts ASC NULLS LAST, user_id ASC NULLS LAST, session_id ASC NULLS LAST,
+           product_id ASC NULLS LAST, event_type ASC NULLS LAST, price_paid ASC NULLS LAST,
+           quantity ASC NULLS LAST, discount_amount ASC NULLS LAST,
+           properties ASC NULLS LAST) AS rn
+  FROM event_log) t
+WHERE rn = 1"""
+
+INGEST_EVENT_LOG_SQL = "SELECT * FROM event_log"
+
+# ---------------------------------------------------------------------------------
+# Activity
+# ---------------------------------------------------------------------------------
+
+EVENT_NAME_MIX_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+SELECT event_name, count(*) AS events, count(DISTINCT user_id) AS users
+FROM clean_events GROUP BY event_name"""
+
+EVENT_NAME_NORMALIZATION_MAP_SQL = f"""
+SELECT event_type, {_EVENT_NAME} AS event_name, count(*) AS rows
+FROM event_log GROUP BY event_type"""
+
+SEARCH_QUERY_LENGTHS_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+SELECT variant,
+       CASE WHEN json_valid(properties)
+             AND json_type(properties, '$.query_len') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(properties, '$.query_len') AS INTEGER) END AS query_len,
+       count(*) AS searches
+FROM clean_events WHERE event_name = 'search' GROUP BY ALL"""
+
+PRODUCT_EVENT_COUNTS_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+SELECT product_id,
+       count(*) FILTER (WHERE event_name = 'view_product') AS views,
+       count(*) FILTER (WHERE event_name = 'add_to_cart') AS add_to_carts,
+       count(*) FILTER (WHERE event_name = 'begin_checkout') AS checkouts,
+       count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+       CAST(coalesce(sum(quantity) FILTER (WHERE event_name = 'purchase'), 0) AS BIGINT) AS units
+FROM clean_events
+WHERE product_id IS NOT NULL
+  AND event_name IN ('view_product', 'add_to_cart', 'begin_checkout', 'purchase')
+GROUP BY product_id"""
+
+TOP_VIEWED_PRODUCTS_SQL = "WITH " + CLEAN_EVENTS_CTE + """,
+views AS (SELECT product_id, count(*) AS views FROM clean_events
+          WHERE event_name = 'view_product' AND product_id IS NOT NULL GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY views DESC, product_id) AS INTEGER) AS rank,
+       product_id, views
+FROM views ORDER BY views DESC, product_id LIMIT 20"""
+
+TOP_ACTIVE_USERS_SQL = "WITH " + CLEAN_EVENTS_CTE + """,
+per_user AS (SELECT user_id, count(*) AS events, count(DISTINCT session_id) AS sessions
+             FROM clean_events GROUP BY user_id)
+SELECT CAST(row_number() OVER (ORDER BY events DESC, user_id) AS INTEGER) AS rank,
+       user_id, events, sessions
+FROM per_user ORDER BY events DESC, user_id LIMIT 20"""
+
+DAILY_ACTIVE_USERS_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+SELECT dt, count(DISTINCT user_id) AS active_users, count(*) AS events
+FROM clean_events GROUP BY dt"""
+
+LATE_ARRIVAL_BY_DAY_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+SELECT dt, count(*) AS events,
+       count(*) FILTER (WHERE date_diff('microsecond', event_ts, received_ts) / 1e6 > 3600)
+         AS late_events,
+       max(date_diff('microsecond', event_ts, received_ts) / 1e6) AS max_delay_seconds
+FROM clean_events GROUP BY dt"""
+
+SESSIONIZE_EVENTS_SQL = "WITH " + CLEAN_EVENTS_CTE + """,
+marked AS (
+  SELECT user_id, session_id, event_ts,
+         CASE WHEN lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) IS NULL
+                OR event_ts - lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts)
+                   > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS is_start
+  FROM clean_events),
+numbered AS (
+  SELECT *, CAST(sum(is_start) OVER (PARTITION BY user_id ORDER BY event_ts, is_start DESC
+                                     ROWS UNBOUNDED PRECEDING) AS INTEGER) AS session_number
+  FROM marked)
+SELECT user_id, session_number, min(event_ts) AS session_start, max(event_ts) AS session_end,
+       count(*) AS events, count(DISTINCT session_id) AS source_sessions
+FROM numbered GROUP BY user_id, session_number"""
+
+# ---------------------------------------------------------------------------------
+# Marts and readouts
+# ---------------------------------------------------------------------------------
+
+CONFORM_USER_OUTCOMES_SQL = "WITH " + OUTCOMES_CTE + """
+SELECT experiment_id, user_id, variant, exposure_ts, add_to_cart, begin_checkout, purchased,
+       revenue, events_in_window, events_in_exposure_session, bounce,
+       coalesce(avg_session_duration_seconds, 0.0) AS avg_session_duration_seconds, retained_7d
+FROM user_outcomes WHERE user_id IS NOT NULL"""
+
+PREVIEW_USER_OUTCOMES_SQL = "WITH " + OUTCOMES_CTE + """
+SELECT * FROM user_outcomes ORDER BY exposure_ts, user_id LIMIT 5"""
+
+PUBLISH_MARTS_SQL = "WITH " + OUTCOMES_CTE + """
+SELECT 'user_exposure_rows' AS "check", NULL AS variant,
+       (SELECT count(*) FROM user_exposure WHERE user_id IS NOT NULL) AS n
+UNION ALL SELECT 'user_outcomes_rows', NULL, (SELECT count(*) FROM user_outcomes)
+UNION ALL SELECT 'variant_split', variant, count(*) FROM user_outcomes GROUP BY variant"""
+
+_Q975 = "1.959963984540054"
+
+LIFT_CONFIDENCE_INTERVAL_SQL = "WITH " + OUTCOMES_CTE + f""",
+arms AS (
+  SELECT count(*) FILTER (WHERE variant = 'control') AS n_c,
+         count(*) FILTER (WHERE variant = 'treatment') AS n_t,
+         avg(purchased) FILTER (WHERE variant = 'control') AS p_c,
+         avg(purchased) FILTER (WHERE variant = 'treatment') AS p_t,
+         var_samp(purchased) FILTER (WHERE variant = 'control') AS v_c,
+         var_samp(purchased) FILTER (WHERE variant = 'treatment') AS v_t
+  FROM user_outcomes)
+SELECT CAST(0.05 AS DOUBLE) AS alpha, p_t - p_c AS lift,
+       CASE WHEN n_c >= 2 AND n_t >= 2 THEN p_t - p_c - {_Q975} * sqrt(v_t / n_t + v_c / n_c) END AS ci_low,
+       CASE WHEN n_c >= 2 AND n_t >= 2 THEN p_t - p_c + {_Q975} * sqrt(v_t / n_t + v_c / n_c) END AS ci_high
+FROM arms"""
+
+METRIC_SCORECARD_SQL = "WITH " + OUTCOMES_CTE + """
+SELECT variant, count(*) AS users, avg(purchased) AS purchase_conversion_rate,
+       avg(add_to_cart) AS add_to_cart_rate, avg(revenue) AS revenue_per_user,
+       avg(bounce) AS bounce_rate, avg(avg_session_duration_seconds) AS avg_session_duration,
+       avg(retained_7d) AS d7_retention
+FROM user_outcomes WHERE variant IS NOT NULL GROUP BY variant"""
+
+FUNNEL_BY_VARIANT_SQL = "WITH " + OUTCOMES_CTE + """,
+sums AS (SELECT variant, count(*) AS s1, sum(add_to_cart) AS s2, sum(begin_checkout) AS s3,
+                sum(purchased) AS s4
+         FROM user_outcomes WHERE variant IS NOT NULL GROUP BY variant),
+steps AS (
+  SELECT variant, 'view_product' AS step, 1 AS step_order, s1 AS users, NULL AS prev, s1 FROM sums
+  UNION ALL SELECT variant, 'add_to_cart', 2, s2, s1, s1 FROM sums
+  UNION ALL SELECT variant, 'begin_checkout', 3, s3, s2, s1 FROM sums
+  UNION ALL SELECT variant, 'purchase', 4, s4, s3, s1 FROM sums)
+SELECT variant, step, CAST(step_order AS INTEGER) AS step_order, CAST(users AS BIGINT) AS users,
+       CASE WHEN prev > 0 THEN users / prev END AS rate_from_previous,
+       CASE WHEN s1 > 0 THEN users / s1 END AS rate_from_view
+FROM steps"""
+
+DAILY_CONVERSION_BY_VARIANT_SQL = "WITH " + OUTCOMES_CTE + """
+SELECT CAST(exposure_ts AS DATE) AS exposure_day, variant, count(*) AS users,
+       CAST(sum(purchased) AS BIGINT) AS conversions, sum(purchased) / count(*) AS conversion_rate
+FROM user_outcomes WHERE variant IS NOT NULL GROUP BY ALL"""
+
+CONVERSION_BY_DEVICE_SQL = "WITH " + OUTCOMES_CTE + f""",
+devices AS (SELECT session_id, min(lower({_f(_STRIP, 'device_type')})) AS device
+            FROM web_sessions GROUP BY session_id)
+SELECT o.variant, d.device, count(*) AS users, CAST(sum(o.purchased) AS BIGINT) AS conversions,
+       sum(o.purchased) / count(*) AS conversion_rate
+FROM user_outcomes o JOIN user_exposure x ON x.user_id = o.user_id
+LEFT JOIN devices d ON d.session_id = x.exposure_session_id
+WHERE o.variant IS NOT NULL GROUP BY ALL"""
+
+CONVERSION_BY_COUNTRY_SQL = "WITH " + OUTCOMES_CTE + f""",
+countries AS (SELECT user_id, CASE WHEN min(c) = max(c) THEN min(c) END AS country
+              FROM (SELECT user_id, upper({_f(_STRIP, 'country')}) AS c FROM shop_users) t
+              GROUP BY user_id)
+SELECT o.variant, c.country, count(*) AS users, CAST(sum(o.purchased) AS BIGINT) AS conversions,
+       sum(o.purchased) / count(*) AS conversion_rate
+FROM user_outcomes o LEFT JOIN countries c ON c.user_id = o.user_id
+WHERE o.variant IS NOT NULL GROUP BY ALL"""
+
+CONVERSION_SUMMARY_DURING_RUN_SQL = "WITH " + OUTCOMES_CTE + """,
+reg AS (SELECT start_ts, end_ts FROM experiment_registry WHERE experiment_name = 'pdp_layout_2025')
+SELECT variant, count(*) AS users, CAST(sum(purchased) AS BIGINT) AS conversions,
+       sum(purchased) / count(*) AS conversion_rate, avg(revenue) AS revenue_per_user
+FROM user_outcomes, reg
+WHERE variant IS NOT NULL AND exposure_ts >= reg.start_ts
+  AND (reg.end_ts IS NULL OR exposure_ts < reg.end_ts)
+GROUP BY variant"""
+
+CONVERSION_BY_WINDOW_LENGTH_SQL = "WITH " + EXPOSURE_CTE + """,
+first_buy AS (
+  SELECT x.user_id, min(e.event_ts - x.exposure_ts) AS d
+  FROM user_exposure x JOIN clean_events e ON e.user_id = x.user_id
+  WHERE e.event_name = 'purchase' AND e.event_ts >= x.exposure_ts GROUP BY x.user_id),
+days AS (SELECT CAST(range AS INTEGER) AS window_days FROM range(1, 15))
+SELECT days.window_days, x.variant, count(*) AS users,
+       count(*) FILTER (WHERE f.d < to_days(days.window_days)) AS conversions,
+       count(*) FILTER (WHERE f.d < to_days(days.window_days)) / count(*) AS conversion_rate
+FROM days, user_exposure x LEFT JOIN first_buy f ON f.user_id = x.user_id
+WHERE x.variant IS NOT NULL GROUP BY ALL"""
+
+RETENTION_CURVE_SQL = "WITH " + EXPOSURE_CTE + """,
+days AS (SELECT CAST(range AS INTEGER) AS day FROM range(1, 15)),
+exposed AS (SELECT * FROM user_exposure WHERE variant IS NOT NULL),
+hits AS (
+  SELECT DISTINCT x.user_id, d.day
+  FROM exposed x JOIN clean_events e ON e.user_id = x.user_id, days d
+  WHERE e.event_ts >= x.exposure_ts + to_days(d.day)
+    AND e.event_ts < x.exposure_ts + to_days(d.day + 1))
+SELECT x.variant, d.day, count(*) AS users, count(h.user_id) AS retained,
+       count(h.user_id) / count(*) AS retention_rate
+FROM exposed x CROSS JOIN days d LEFT JOIN hits h ON h.user_id = x.user_id AND h.day = d.day
+GROUP BY ALL"""
+
+CATEGORY_REVENUE_BY_VARIANT_SQL = "WITH " + EXPOSURE_CTE + """,
+cats AS (SELECT product_id, min(category) AS category FROM catalog_products
+         WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT x.variant, c.category, count(*) AS purchases,
+       CAST(coalesce(sum(e.quantity), 0) AS BIGINT) AS units,
+       coalesce(sum(e.net_revenue), 0.0) AS revenue
+FROM user_exposure x JOIN clean_events e ON e.user_id = x.user_id
+LEFT JOIN cats c ON c.product_id = e.product_id
+WHERE x.variant IS NOT NULL AND e.event_name = 'purchase'
+  AND e.event_ts >= x.exposure_ts AND e.event_ts < x.exposure_ts + INTERVAL 7 DAY
+GROUP BY ALL"""
+
+ASSIGN_VARIANTS_SQL = """
+WITH reg AS (SELECT experiment_name, variants, traffic_split FROM experiment_registry
+             WHERE experiment_name = 'pdp_layout_2025'),
+arms AS (SELECT experiment_name, i, variants[i] AS variant,
+                list_sum(traffic_split[1:i]) AS cum, len(variants) AS k
+         FROM reg, range(1, len(variants) + 1) AS r(i)),
+users AS (SELECT DISTINCT user_id FROM shop_users WHERE user_id IS NOT NULL),
+buckets AS (SELECT u.user_id, reg.experiment_name,
+                   CAST(('0x' || substr(md5(reg.experiment_name || ':' || CAST(u.user_id AS VARCHAR)), 1, 8))
+                        AS BIGINT) / 4294967296.0 AS bucket
+            FROM users u, reg)
+SELECT b.experiment_name, b.user_id, b.bucket,
+       coalesce(min_by(a.variant, a.i) FILTER (WHERE a.cum > b.bucket),
+                max_by(a.variant, a.i)) AS variant
+FROM buckets b JOIN arms a ON a.experiment_name = b.experiment_name
+GROUP BY b.experiment_name, b.user_id, b.bucket"""
+
+# ---------------------------------------------------------------------------------
+# Quality
+# ---------------------------------------------------------------------------------
+
+ORPHAN_EVENT_USERS_SQL = f"""
+SELECT event_id, user_id FROM event_log
+WHERE {lenient_id('user_id')} IS NULL
+   OR {lenient_id('user_id')} NOT IN (SELECT user_id FROM shop_users WHERE user_id IS NOT NULL)"""
+
+ORPHAN_EVENT_SESSIONS_SQL = f"""
+SELECT event_id, session_id FROM event_log
+WHERE {lenient_id('session_id')} IS NULL
+   OR {lenient_id('session_id')} NOT IN
+      (SELECT session_id FROM web_sessions WHERE session_id IS NOT NULL)"""
+
+ORPHAN_EVENT_PRODUCTS_SQL = f"""
+SELECT event_id, product_id FROM event_log
+WHERE product_id IS NOT NULL
+  AND ({lenient_id('product_id')} IS NULL
+       OR {lenient_id('product_id')} NOT IN
+          (SELECT product_id FROM catalog_products WHERE product_id IS NOT NULL))"""
+
+ORPHAN_SESSION_USERS_SQL = """
+SELECT session_id, user_id FROM web_sessions
+WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM shop_users WHERE user_id IS NOT NULL)"""
+
+ORPHAN_ASSIGNMENT_USERS_SQL = f"""
+SELECT experiment_name, user_id FROM experiment_assignments
+WHERE {lenient_id('user_id')} IS NULL
+   OR {lenient_id('user_id')} NOT IN (SELECT user_id FROM shop_users WHERE user_id IS NOT NULL)"""
+
+EVENTS_OUTSIDE_SESSION_SQL = f"""
+SELECT e.event_id, e.ts AS event_ts, e.sid AS session_id
+FROM (SELECT event_id, {lenient_ts('event_ts')} AS ts, {lenient_id('session_id')} AS sid
+      FROM event_log) e
+WHERE EXISTS (SELECT 1 FROM web_sessions s WHERE s.session_id = e.sid
+              AND (e.ts < s.session_start_ts OR e.ts > s.session_end_ts))"""
+
+USERS_WITH_CONFLICTING_VARIANTS_SQL = "WITH " + ASSIGNMENTS_CAST_CTE + """
+SELECT user_id, list_sort(list(DISTINCT variant) FILTER (WHERE variant IS NOT NULL)) AS variants,
+       count(*) AS rows
+FROM assignments_cast WHERE user_id IS NOT NULL GROUP BY user_id
+HAVING count(DISTINCT variant) >= 2"""
+
+PURCHASES_MISSING_FIELDS_SQL = f"""
+SELECT event_id, price_paid, quantity, discount_amount FROM event_log
+WHERE event_type = 'purchase'
+  AND ({lenient_number('price_paid')} IS NULL OR {lenient_number('quantity')} IS NULL
+       OR {lenient_number('discount_amount')} IS NULL)"""
+
+NON_PURCHASES_WITH_FIELDS_SQL = f"""
+SELECT event_id, event_type, price_paid, quantity, discount_amount FROM event_log
+WHERE event_type IS DISTINCT FROM 'purchase'
+  AND ({lenient_number('price_paid')} IS NOT NULL OR {lenient_number('quantity')} IS NOT NULL
+       OR {lenient_number('discount_amount')} IS NOT NULL)"""
+
+DUPLICATE_KEYS_SQL = "WITH " + ASSIGNMENTS_CAST_CTE + """
+SELECT 'shop_users' AS table_name, CAST(user_id AS VARCHAR) AS key_value, count(*) AS n
+FROM shop_users WHERE user_id IS NOT NULL GROUP BY 2 HAVING count(*) >= 2
+UNION ALL
+SELECT 'catalog_products', CAST(product_id AS VARCHAR), count(*) FROM catalog_products
+WHERE product_id IS NOT NULL GROUP BY 2 HAVING count(*) >= 2
+UNION ALL
+SELECT 'web_sessions', CAST(session_id AS VARCHAR), count(*) FROM web_sessions
+WHERE session_id IS NOT NULL GROUP BY 2 HAVING count(*) >= 2
+UNION ALL
+SELECT 'event_log', event_id, count(*) FROM event_log
+WHERE event_id IS NOT NULL GROUP BY 2 HAVING count(*) >= 2
+UNION ALL
+SELECT 'experiment_assignments', experiment_name || '|' || CAST(user_id AS VARCHAR), count(*)
+FROM assignments_cast WHERE experiment_name IS NOT NULL AND user_id IS NOT NULL
+GROUP BY 2 HAVING count(*) >= 2"""
+
+NULL_VIOLATIONS_SQL = f"""
+SELECT 'shop_users' AS table_name, c AS column_name, n AS nulls FROM (
+  SELECT count(*) FILTER (WHERE user_id IS NULL) AS user_id,
+         count(*) FILTER (WHERE signup_ts IS NULL) AS signup_ts,
+         count(*) FILTER (WHERE country IS NULL) AS country,
+         count(*) FILTER (WHERE device_type IS NULL) AS device_type,
+         count(*) FILTER (WHERE is_new_user IS NULL) AS is_new_user FROM shop_users)
+  UNPIVOT (n FOR c IN (user_id, signup_ts, country, device_type, is_new_user))
+UNION ALL
+SELECT 'catalog_products', c, n FROM (
+  SELECT count(*) FILTER (WHERE product_id IS NULL) AS product_id,
+         count(*) FILTER (WHERE category IS NULL) AS category,
+         count(*) FILTER (WHERE base_price IS NULL) AS base_price FROM catalog_products)
+  UNPIVOT (n FOR c IN (product_id, category, base_price))
+UNION ALL
+SELECT 'web_sessions', c, n FROM (
+  SELECT count(*) FILTER (WHERE session_id IS NULL) AS session_id,
+         count(*) FILTER (WHERE user_id IS NULL) AS user_id,
+         count(*) FILTER (WHERE session_start_ts IS NULL) AS session_start_ts,
+         count(*) FILTER (WHERE session_end_ts IS NULL) AS session_end_ts,
+         count(*) FILTER (WHERE device_type IS NULL) AS device_type FROM web_sessions)
+  UNPIVOT (n FOR c IN (session_id, user_id, session_start_ts, session_end_ts, device_type))
+UNION ALL
+SELECT 'experiment_assignments', c, n FROM (
+  SELECT count(*) FILTER (WHERE experiment_name IS NULL) AS experiment_name,
+         count(*) FILTER (WHERE {lenient_id('user_id')} IS NULL) AS user_id,
+         count(*) FILTER (WHERE NULLIF({_f(_STRIP, 'variant')}, '') IS NULL) AS variant,
+         count(*) FILTER (WHERE {_f(_TS_OR_DATE, 'assignment_ts')} IS NULL) AS assignment_ts
+  FROM experiment_assignments)
+  UNPIVOT (n FOR c IN (experiment_name, user_id, variant, assignment_ts))
+UNION ALL
+SELECT 'event_log', c, n FROM (
+  SELECT count(*) FILTER (WHERE event_id IS NULL) AS event_id,
+         count(*) FILTER (WHERE {lenient_ts('event_ts')} IS NULL) AS event_ts,
+         count(*) FILTER (WHERE {lenient_id('user_id')} IS NULL) AS user_id,
+         count(*) FILTER (WHERE {lenient_id('session_id')} IS NULL) AS session_id,
+         count(*) FILTER (WHERE event_type IS NULL) AS event_type FROM event_log)
+  UNPIVOT (n FOR c IN (event_id, event_ts, user_id, session_id, event_type))"""
+
+CHECK_VIOLATIONS_SQL = f"""
+SELECT 'shop_users' AS table_name, 'device_type_enum' AS rule,
+       count(*) FILTER (WHERE device_type NOT IN ('mobile', 'desktop')) AS n FROM shop_users
+UNION ALL SELECT 'catalog_products', 'base_price_non_negative',
+       count(*) FILTER (WHERE base_price < 0) FROM catalog_products
+UNION ALL SELECT 'web_sessions', 'device_type_enum',
+       count(*) FILTER (WHERE device_type NOT IN ('mobile', 'desktop')) FROM web_sessions
+UNION ALL SELECT 'web_sessions', 'end_after_start',
+       count(*) FILTER (WHERE session_end_ts < session_start_ts) FROM web_sessions
+UNION ALL SELECT 'experiment_assignments', 'variant_enum',
+       count(*) FILTER (WHERE variant NOT IN ('control', 'treatment')) FROM experiment_assignments
+UNION ALL SELECT 'event_log', 'event_type_enum',
+       count(*) FILTER (WHERE event_type NOT IN ('session_start', 'view_home', 'search',
+         'view_product', 'add_to_cart', 'begin_checkout', 'purchase', 'logout')) FROM event_log
+UNION ALL SELECT 'event_log', 'price_paid_non_negative',
+       count(*) FILTER (WHERE {lenient_number('price_paid')} < 0) FROM event_log
+UNION ALL SELECT 'event_log', 'quantity_positive',
+       count(*) FILTER (WHERE {lenient_number('quantity')} <= 0) FROM event_log
+UNION ALL SELECT 'event_log', 'discount_non_negative',
+       count(*) FILTER (WHERE {lenient_number('discount_amount')} < 0) FROM event_log"""
+
+RAW_ROW_COUNTS_SQL = """
+SELECT 'shop_users' AS table_name, count(*) AS rows FROM shop_users
+UNION ALL SELECT 'catalog_products', count(*) FROM catalog_products
+UNION ALL SELECT 'web_sessions', count(*) FROM web_sessions
+UNION ALL SELECT 'event_log', count(*) FROM event_log
+UNION ALL SELECT 'experiment_assignments', count(*) FROM experiment_assignments
+UNION ALL SELECT 'experiment_registry', count(*) FROM experiment_registry"""
+
+VALIDATE_RAW_DATA_SQL = f"""
+SELECT 'users_rows' AS "check", (SELECT count(*) FROM shop_users) AS n
+UNION ALL SELECT 'products_rows', (SELECT count(*) FROM catalog_products)
+UNION ALL SELECT 'sessions_rows', (SELECT count(*) FROM web_sessions)
+UNION ALL SELECT 'events_rows', (SELECT count(*) FROM event_log)
+UNION ALL SELECT 'orphan_users', (SELECT count(*) FROM ({ORPHAN_EVENT_USERS_SQL}) t)
+UNION ALL SELECT 'orphan_sessions', (SELECT count(*) FROM ({ORPHAN_EVENT_SESSIONS_SQL}) t)
+UNION ALL SELECT 'orphan_products', (SELECT count(*) FROM ({ORPHAN_EVENT_PRODUCTS_SQL}) t)
+UNION ALL SELECT 'outside_session', (SELECT count(*) FROM ({EVENTS_OUTSIDE_SESSION_SQL}) t)
+UNION ALL SELECT 'purchases_missing_fields', (SELECT count(*) FROM ({PURCHASES_MISSING_FIELDS_SQL}) t)
+UNION ALL SELECT 'non_purchases_with_fields', (SELECT count(*) FROM ({NON_PURCHASES_WITH_FIELDS_SQL}) t)"""

@@ -54,8 +54,8 @@ def write_csv(df: DataFrame, path: str) -> None:
        .option("header", True)
        .option("quote", '"')
        .option("escape", '"')
-       .option("nullValue", None)
-       .option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
        .csv(path))
 
@@ -63,6 +63,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headered CSV with a declared schema, matching columns by header name.
 
+    Fields may hold quoted line breaks, so each file is parsed whole (``multiLine``);
+    writers should produce many moderate files rather than one large one.
     Raises ``ValueError`` naming any declared column missing from the header.
     """
     header = (spark.read.option("header", True).option("multiLine", True)
@@ -78,7 +80,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
           .option("multiLine", True)
           .option("quote", '"')
           .option("escape", '"')
-          .option("emptyValue", "")
+          # Unquoted empty fields are NULL and quoted empty fields are '': a sentinel
+          # null token keeps the parser from folding '' into NULL.
+          .option("nullValue", "\u0000")
           .option("enforceSchema", False)
           .option("mode", "FAILFAST")
           .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
