@@ -20,9 +20,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters removed by :func:`strip_ws`: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c) -> Column:
@@ -47,8 +52,10 @@ def to_id(c, dtype: DataType | None = None) -> Column:
     c = _col(c)
     if dtype is not None and not isinstance(dtype, StringType):
         return c.try_cast("bigint")
+    # Fast path: plain integer text (the common case) casts directly; only the rest
+    # ('12.0', '1e3', junk) takes the decimal route.
     d = strip_ws(c).try_cast("decimal(38,18)")
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    return F.coalesce(c.try_cast("bigint"), F.when(d == F.floor(d), d.try_cast("bigint")))
 
 
 def to_number(c, dtype: DataType | None = None) -> Column:

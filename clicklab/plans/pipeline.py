@@ -45,11 +45,23 @@ def staged(spark: SparkSession, root: str, spec: ExperimentSpec = ExperimentSpec
     )
 
 
-def clean_events(spark: SparkSession, root: str, spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
-    """Clean events from the raw log and the staged assignments, lazily."""
+def clean_events(spark: SparkSession, root: str, spec: ExperimentSpec = ExperimentSpec(),
+                 materialize: bool = False) -> DataFrame:
+    """Clean events from the raw log and the staged assignments.
+
+    Lazy by default. With ``materialize`` the rows are written once as Parquet under
+    the shared checkpoint folder and read back, so a plan that consumes them several
+    times (exposure, windows, hot keys) scans a column-pruned table instead of
+    re-running the casts and the assignment join for each consumer.
+    """
     arms = staging.stage_assignments(read_table(spark, root, "experiment_assignments"),
                                      default_experiment_id=spec.default_experiment_id)
-    return cleaning.clean_events(read_table(spark, root, "event_log"), arms, spec)
+    clean = cleaning.clean_events(read_table(spark, root, "event_log"), arms, spec)
+    if not materialize:
+        return clean
+    path = work_dir(spark, "clean_events_snapshot")
+    clean.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def exposure(spark: SparkSession, root: str, spec: ExperimentSpec = ExperimentSpec(),
@@ -58,9 +70,16 @@ def exposure(spark: SparkSession, root: str, spec: ExperimentSpec = ExperimentSp
     return marts.user_exposure(clean, spec)
 
 
+def exposed_events(spark: SparkSession, root: str, spec: ExperimentSpec = ExperimentSpec()):
+    """(materialized clean events, exposure mart) for jobs that join the two."""
+    clean = clean_events(spark, root, spec, materialize=True)
+    return clean, marts.user_exposure(clean, spec)
+
+
 def marts_from_raw(spark: SparkSession, root: str, spec: ExperimentSpec = ExperimentSpec()):
-    """(clean events, exposure mart, outcome mart) built lazily from the raw tables."""
-    clean = clean_events(spark, root, spec)
+    """(clean events, exposure mart, outcome mart) from the raw tables; clean events
+    are materialized once, the marts stay lazy."""
+    clean = clean_events(spark, root, spec, materialize=True)
     sessions = staging.stage_sessions(read_table(spark, root, "web_sessions"))
     exp = marts.user_exposure(clean, spec)
     return clean, exp, marts.user_outcomes(clean, sessions, exp, spec)

@@ -78,23 +78,22 @@ def conversion_summary_during_run(spark: SparkSession, root: str,
 def conversion_by_window_length(spark: SparkSession, root: str,
                                 spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
     """Conversion per variant for outcome windows of 1 to 14 days."""
-    clean = pipeline.clean_events(spark, root, spec)
-    return ex.conversion_by_window_length(clean, pipeline.exposure(spark, root, spec, clean),
-                                          14, spec)
+    clean, exposure = pipeline.exposed_events(spark, root, spec)
+    return ex.conversion_by_window_length(clean, exposure, 14, spec)
 
 
 def retention_curve_by_variant(spark: SparkSession, root: str,
                                spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
     """Day-k return rates after first exposure, k = 1..14, per variant."""
-    clean = pipeline.clean_events(spark, root, spec)
-    return ex.retention_curve(clean, pipeline.exposure(spark, root, spec, clean), 14)
+    clean, exposure = pipeline.exposed_events(spark, root, spec)
+    return ex.retention_curve(clean, exposure, 14)
 
 
 def category_revenue_by_variant(spark: SparkSession, root: str,
                                 spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
     """In-window purchases, units and revenue per variant and product category."""
-    clean = pipeline.clean_events(spark, root, spec)
-    return ex.category_revenue_by_variant(clean, pipeline.exposure(spark, root, spec, clean),
+    clean, exposure = pipeline.exposed_events(spark, root, spec)
+    return ex.category_revenue_by_variant(clean, exposure,
                                           read_table(spark, root, "catalog_products"), spec)
 
 
