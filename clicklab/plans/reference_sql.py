@@ -584,3 +584,6 @@ UNION ALL SELECT 'orphan_products', (SELECT count(*) FROM ({ORPHAN_EVENT_PRODUCT
 UNION ALL SELECT 'outside_session', (SELECT count(*) FROM ({EVENTS_OUTSIDE_SESSION_SQL}) t)
 UNION ALL SELECT 'purchases_missing_fields', (SELECT count(*) FROM ({PURCHASES_MISSING_FIELDS_SQL}) t)
 UNION ALL SELECT 'non_purchases_with_fields', (SELECT count(*) FROM ({NON_PURCHASES_WITH_FIELDS_SQL}) t)"""
+
+EVENT_COUNTS_BY_DAY_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+SELECT dt, event_name, count(*) AS events FROM clean_events GROUP BY dt, event_name"""

@@ -8,9 +8,10 @@ from clicklab.sources.files import (
     write_parquet,
 )
 from clicklab.sources.tables import RAW_TABLES, read_table, table_path
+from clicklab.sources.upsert import read_bucketed, upsert
 from clicklab.sources.warehouse import CatalogWarehouse, JdbcWarehouse
 
 __all__ = [
     "CatalogWarehouse", "JdbcWarehouse", "RAW_TABLES", "load_clean_events", "read_csv",
-    "read_table", "table_path", "write_by_day", "write_csv", "write_parquet",
+    "read_bucketed", "read_table", "table_path", "upsert", "write_by_day", "write_csv", "write_parquet",
 ]

@@ -1,0 +1,49 @@
+"""Keyed upserts into Parquet tables bucketed by key.
+
+Plain Parquet has no MERGE, so a table that must absorb updates is partitioned by a
+hash bucket of its key. An upsert rewrites only the buckets the updates touch: the
+stored rows of those buckets minus the updated keys, plus the updates. The new bucket
+content is checkpointed to the shared checkpoint folder before the buckets are
+swapped by dynamic partition overwrite, so the table is never read while it is being
+replaced, and applying the same updates twice gives the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
+           buckets: int = 64) -> None:
+    """Insert or replace the rows of ``updates`` by ``keys`` in the table at ``path``."""
+    updates = updates.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
+    if _exists(spark, path):
+        touched = [r[BUCKET] for r in updates.select(BUCKET).distinct().collect()]   # <= buckets
+        stored = (spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+                  .join(updates.select(*keys), list(keys), "left_anti"))
+        new = stored.unionByName(updates.select(*stored.columns)).checkpoint(eager=True)
+    else:
+        new = updates
+    (new.repartition(BUCKET).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET).parquet(path))
