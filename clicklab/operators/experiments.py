@@ -220,14 +220,19 @@ def conversion_summary_during_run(outcomes: DataFrame, registry: DataFrame,
                                   experiment_name: str = DEFAULT_EXPERIMENT_NAME) -> DataFrame:
     """Conversion summary of users whose first exposure falls in the planned run.
 
-    The registry row (unique per name, so one row) is joined by broadcast.
+    The registry holds one row per experiment name; its planned bounds are read once
+    and applied as literal filters.
     """
-    reg = F.broadcast(registry.where(F.col("experiment_name") == F.lit(experiment_name))
-                      .select("start_ts", "end_ts").limit(1))
-    kept = (outcomes.join(reg, (F.col("exposure_ts") >= F.col("start_ts"))
-                          & (F.col("end_ts").isNull() | (F.col("exposure_ts") < F.col("end_ts"))),
-                          "left_semi"))
-    return conversion_summary(kept)
+    row = (registry.where(F.col("experiment_name") == F.lit(experiment_name))
+                   .select("start_ts", "end_ts").first())
+    if row is None:
+        raise ValueError(f"experiment {experiment_name!r} is not in the registry")
+    def instant(v):   # zone-less value, passed as text so no zone conversion applies
+        return F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz")
+    keep = F.col("exposure_ts") >= instant(row["start_ts"])
+    if row["end_ts"] is not None:
+        keep = keep & (F.col("exposure_ts") < instant(row["end_ts"]))
+    return conversion_summary(outcomes.where(keep))
 
 
 def _days_since(t0: str, ts: str) -> Column:

@@ -77,20 +77,33 @@ def orphan_assignment_users(assignments: DataFrame, users: DataFrame) -> DataFra
                    out_cols=["experiment_name", "user_id"])
 
 
+def session_bounds(sessions: DataFrame) -> DataFrame:
+    """Per session id: the latest start and the earliest end over its rows.
+
+    An event lies before the start of *some* row exactly when it is before the
+    largest start, and after the end of some row exactly when it is after the
+    smallest end, so repeated session rows collapse to one row per id.
+    """
+    return (sessions.select(to_id("session_id", _dtype(sessions, "session_id")).alias("session_id"),
+                            "session_start_ts", "session_end_ts")
+                    .where(F.col("session_id").isNotNull())
+                    .groupBy("session_id")
+                    .agg(F.max("session_start_ts").alias("_s0"), F.min("session_end_ts").alias("_s1")))
+
+
+def _outside(ts: str = "event_ts") -> Column:
+    return F.coalesce((F.col(ts) < F.col("_s0")) | (F.col(ts) > F.col("_s1")), F.lit(False))
+
+
 def events_outside_session(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Events stamped strictly before the start or after the end of a session row with
-    their session id. Unmatched events and NULL times pass; each event row appears once
-    however many session rows flag it."""
+    their session id. Unmatched events, NULL times and NULL bounds pass."""
     ev = events.select("event_id",
                        to_ts("event_ts", _dtype(events, "event_ts")).alias("event_ts"),
                        to_id("session_id", _dtype(events, "session_id")).alias("session_id"))
-    bounds = (sessions.select(to_id("session_id", _dtype(sessions, "session_id")).alias("session_id"),
-                              F.col("session_start_ts").alias("s0"),
-                              F.col("session_end_ts").alias("s1"))
-                      .where(F.col("session_id").isNotNull()))
-    outside = (F.col("event_ts") < F.col("s0")) | (F.col("event_ts") > F.col("s1"))
-    flagged = ev.join(bounds, (ev["session_id"] == bounds["session_id"]) & outside, "left_semi")
-    return flagged.select("event_id", "event_ts", "session_id")
+    return (ev.join(session_bounds(sessions), "session_id", "inner")
+              .where(_outside())
+              .select("event_id", "event_ts", "session_id"))
 
 
 def purchases_missing_fields(events: DataFrame) -> DataFrame:
@@ -209,17 +222,48 @@ def users_with_conflicting_variants(assignments: DataFrame) -> DataFrame:
 
 def validate_raw(users: DataFrame, products: DataFrame, sessions: DataFrame,
                  events: DataFrame) -> DataFrame:
-    """Four row counts and six broken-event counts as (check, n), zeros included."""
-    counts = [
-        ("users_rows", users), ("products_rows", products), ("sessions_rows", sessions),
-        ("events_rows", events),
-        ("orphan_users", orphan_event_users(events, users)),
-        ("orphan_sessions", orphan_event_sessions(events, sessions)),
-        ("orphan_products", orphan_event_products(events, products)),
-        ("outside_session", events_outside_session(events, sessions)),
-        ("purchases_missing_fields", purchases_missing_fields(events)),
-        ("non_purchases_with_fields", non_purchases_with_fields(events)),
-    ]
-    return union_all([df.agg(F.count(F.lit(1)).alias("n"))
-                        .select(F.lit(name).alias("check"), F.col("n").cast("bigint"))
-                      for name, df in counts])
+    """Four row counts and six broken-event counts as (check, n), zeros included.
+
+    The six event checks run in one pass: each event is left-joined once to the
+    user keys, the per-session bounds and the product keys (all unique per key), and
+    one conditional aggregate counts every check, so each event counts at most once
+    per check.
+    """
+    def keys(df, col, name):
+        return (df.select(to_id(col, _dtype(df, col)).alias(name)).where(F.col(name).isNotNull())
+                  .distinct().withColumn(f"_has_{name}", F.lit(True)))
+
+    def num(c):
+        return to_number(c, _dtype(events, c))
+    ev = events.select(
+        "event_type", "product_id",
+        to_id("user_id", _dtype(events, "user_id")).alias("uid"),
+        to_id("session_id", _dtype(events, "session_id")).alias("session_id"),
+        to_id("product_id", _dtype(events, "product_id")).alias("pid"),
+        to_ts("event_ts", _dtype(events, "event_ts")).alias("event_ts"),
+        num("price_paid").isNull().alias("_p"), num("quantity").isNull().alias("_q"),
+        num("discount_amount").isNull().alias("_d"))
+    flagged = (ev.join(keys(users, "user_id", "uid"), "uid", "left")
+                 .join(session_bounds(sessions).withColumn("_has_session", F.lit(True)),
+                       "session_id", "left")
+                 .join(keys(products, "product_id", "pid"), "pid", "left"))
+    is_purchase = F.col("event_type") == F.lit("purchase")
+    any_missing = F.col("_p") | F.col("_q") | F.col("_d")
+    any_present = ~(F.col("_p") & F.col("_q") & F.col("_d"))
+    checks = {
+        "orphan_users": F.col("_has_uid").isNull(),
+        "orphan_sessions": F.col("_has_session").isNull(),
+        "orphan_products": F.col("product_id").isNotNull() & F.col("_has_pid").isNull(),
+        "outside_session": _outside(),
+        "purchases_missing_fields": is_purchase & any_missing,
+        "non_purchases_with_fields": ~F.col("event_type").eqNullSafe(F.lit("purchase")) & any_present,
+    }
+    event_counts = flagged.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(n)
+                                 for n, c in checks.items()])
+    sizes = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("check"), "n")
+             for name, df in (("users_rows", users), ("products_rows", products),
+                              ("sessions_rows", sessions), ("events_rows", events))]
+    unpivoted = event_counts.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("check"), F.col(n).alias("n")) for n in checks])).alias("x")
+    ).select("x.check", "x.n")
+    return union_all(sizes + [unpivoted]).select("check", F.col("n").cast("bigint"))

@@ -72,11 +72,12 @@ def build_exposure_mart(spark: SparkSession, clean_root: str, out: str,
     mart at ``out`` and returns it read back.
     """
     clean = load_clean_events(spark, clean_root)
-    exposure = marts.user_exposure(clean, spec)
-    if exposure.isEmpty():
+    write_parquet(marts.user_exposure(clean, spec), out)
+    written = spark.read.parquet(out)
+    # Checked on the written mart (a file read) rather than by computing it twice.
+    if written.isEmpty():
         raise ValueError(f"no user has a '{spec.exposure_event}' event under {clean_root}")
-    write_parquet(exposure, out)
-    return spark.read.parquet(out)
+    return written
 
 
 def build_outcome_mart(spark: SparkSession, clean_root: str, sessions: DataFrame,
@@ -93,8 +94,7 @@ def _clean_to(spark, root, paths: MartPaths, spec, raw=None, assignments=None):
     arms = assignments if assignments is not None else stage_assignments(
         read_table(spark, root, "experiment_assignments"),
         default_experiment_id=spec.default_experiment_id)
-    write_by_day(cleaning.clean_events(raw, arms, spec), paths.clean,
-                 spread_cols=("user_id", "event_id", "event_ts"))
+    write_by_day(cleaning.clean_events(raw, arms, spec), paths.clean)
 
 
 def build_user_exposure(spark: SparkSession, root: str, out_root: str | None = None,
@@ -221,7 +221,7 @@ def refresh_marts(spark: SparkSession, late_raw: DataFrame, assignments: DataFra
                 .where(F.col("dt").isin(days) & (F.col("received_ts") < cut))
                 .select(*cleaning.CLEAN_EVENT_COLUMNS))
         rewritten = kept.unionByName(late.select(*cleaning.CLEAN_EVENT_COLUMNS)).checkpoint(eager=True)
-        write_by_day(rewritten, paths.clean, spread_cols=("user_id", "event_id", "event_ts"))
+        write_by_day(rewritten, paths.clean)
 
     changed = late.select("user_id").distinct()
     clean = load_clean_events(spark, paths.clean).select(*cleaning.CLEAN_EVENT_COLUMNS)

@@ -13,21 +13,17 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_by_day(df: DataFrame, root: str, *, day_col: str = "dt", files_per_day: int = 1,
-                 spread_cols: tuple[str, ...] = ()) -> None:
+def write_by_day(df: DataFrame, root: str, *, day_col: str = "dt") -> None:
     """Write one ``dt=YYYY-MM-DD`` folder per day present in ``df``, replacing those days only.
 
     Dynamic partition overwrite stages the new files and swaps each touched day in at
     commit, so a rerun after a failure replaces every day it writes in full, and days
-    absent from ``df`` stay untouched. ``files_per_day`` spreads a large day over several
-    writer tasks (hashing ``spread_cols``) so one day never lands in a single task.
+    absent from ``df`` stay untouched. The rows are rebalanced by day: adaptive
+    execution splits a large day over several writer tasks and merges small ones, so
+    files stay near the advisory partition size whatever the day's volume.
     """
-    if files_per_day > 1 and spread_cols:
-        spread = F.pmod(F.xxhash64(*spread_cols), F.lit(files_per_day))
-        df = df.repartition(F.col(day_col), spread)
-    else:
-        df = df.repartition(F.col(day_col))
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", day_col)
+       .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(day_col)
        .parquet(root))
