@@ -74,4 +74,6 @@ def search_query_lengths(spark: SparkSession, root: str,
 def sessionize_events(spark: SparkSession, root: str, gap_minutes: int = 30,
                       spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
     """Activity sessions per user with a 30-minute inactivity gap."""
-    return act.sessionize(pipeline.clean_events(spark, root, spec, materialize=True), gap_minutes)
+    clean = pipeline.clean_events(spark, root, spec, materialize=True,
+                                  columns=("user_id", "session_id", "event_ts"))
+    return act.sessionize(clean, gap_minutes)

@@ -45,18 +45,39 @@ def staged(spark: SparkSession, root: str, spec: ExperimentSpec = ExperimentSpec
     )
 
 
+# Clean-event columns the marts and readouts read; the JSON payload and the raw
+# money fields stay out of the per-query snapshot.
+MART_COLUMNS = ("event_id", "event_ts", "user_id", "session_id", "product_id", "event_name",
+                "quantity", "variant", "experiment_id", "dt", "net_revenue")
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread rows over the cores when a scan yields fewer partitions than cores.
+
+    Text parsing is CPU-bound; a landing zone of a few large single-row-group files
+    would otherwise parse on a few threads. Rows are hash-partitioned on ``key`` so a
+    retried task sees the same rows. On a cluster, scan partitions far outnumber
+    cores and this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
+
+
 def clean_events(spark: SparkSession, root: str, spec: ExperimentSpec = ExperimentSpec(),
-                 materialize: bool = False) -> DataFrame:
+                 materialize: bool = False, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Clean events from the raw log and the staged assignments.
 
-    Lazy by default. With ``materialize`` the rows are written once as Parquet under
-    the shared checkpoint folder and read back, so a plan that consumes them several
-    times (exposure, windows, hot keys) scans a column-pruned table instead of
-    re-running the casts and the assignment join for each consumer.
+    Lazy by default. With ``materialize`` the rows (``columns`` only, if given) are
+    written once as Parquet under the shared checkpoint folder and read back, so a
+    plan that consumes them several times (exposure, windows, hot keys) scans a
+    column-pruned table instead of re-running the casts and the assignment join for
+    each consumer.
     """
     arms = staging.stage_assignments(read_table(spark, root, "experiment_assignments"),
                                      default_experiment_id=spec.default_experiment_id)
-    clean = cleaning.clean_events(read_table(spark, root, "event_log"), arms, spec)
+    clean = cleaning.clean_events(spread(read_table(spark, root, "event_log"), "event_id"), arms, spec)
+    if columns:
+        clean = clean.select(*columns)
     if not materialize:
         return clean
     path = work_dir(spark, "clean_events_snapshot")
@@ -72,14 +93,14 @@ def exposure(spark: SparkSession, root: str, spec: ExperimentSpec = ExperimentSp
 
 def exposed_events(spark: SparkSession, root: str, spec: ExperimentSpec = ExperimentSpec()):
     """(materialized clean events, exposure mart) for jobs that join the two."""
-    clean = clean_events(spark, root, spec, materialize=True)
+    clean = clean_events(spark, root, spec, materialize=True, columns=MART_COLUMNS)
     return clean, marts.user_exposure(clean, spec)
 
 
 def marts_from_raw(spark: SparkSession, root: str, spec: ExperimentSpec = ExperimentSpec()):
     """(clean events, exposure mart, outcome mart) from the raw tables; clean events
     are materialized once, the marts stay lazy."""
-    clean = clean_events(spark, root, spec, materialize=True)
+    clean = clean_events(spark, root, spec, materialize=True, columns=MART_COLUMNS)
     sessions = staging.stage_sessions(read_table(spark, root, "web_sessions"))
     exp = marts.user_exposure(clean, spec)
     return clean, exp, marts.user_outcomes(clean, sessions, exp, spec)
