@@ -11,7 +11,9 @@ from clicklab.functions.casts import (
 )
 from clicklab.functions.events import (
     add_days,
+    decode_properties,
     duration_seconds,
+    encode_properties,
     event_day,
     micros_between,
     net_revenue,
@@ -20,7 +22,7 @@ from clicklab.functions.events import (
 from clicklab.functions.stats import chi2_sf, normal_quantile, normal_two_sided_p
 
 __all__ = [
-    "add_days", "blank_to_null", "chi2_sf", "clean_label", "duration_seconds", "event_day",
+    "add_days", "blank_to_null", "decode_properties", "encode_properties", "chi2_sf", "clean_label", "duration_seconds", "event_day",
     "micros_between", "net_revenue", "normal_quantile", "normal_two_sided_p",
     "normalize_event_name", "strip_ws", "to_id", "to_int", "to_number", "to_ts",
 ]

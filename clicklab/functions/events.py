@@ -52,3 +52,17 @@ def add_days(ts, n: int) -> Column:
 def event_day(ts) -> Column:
     """Calendar day of a zone-less timestamp."""
     return F.to_date(_col(ts))
+
+
+def encode_properties(*cols) -> Column:
+    """JSON text of the given columns, as the collector stores an event payload."""
+    return F.to_json(F.struct(*[_col(c) for c in cols]))
+
+
+def decode_properties(c, schema: str) -> Column:
+    """Parse a JSON payload into a struct of ``schema`` (a DDL string).
+
+    Invalid JSON gives NULL, and a field whose JSON value does not fit its declared
+    type (a quoted number, a fraction for an integer, an out-of-range value) is NULL.
+    """
+    return F.from_json(_col(c), schema)

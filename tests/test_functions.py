@@ -43,3 +43,12 @@ def test_labels_and_event_names(spark):
     assert _one(spark, lambda c: normalize_event_name(c, DEFAULT_ALIASES), names) == \
         ["purchase", "view_product", "add_to_cart", "begin_checkout", "begin_checkout",
          "pdp_view", "view-product", "", "", "view_home"]
+
+
+def test_payload_round_trip(spark):
+    from clicklab.functions import decode_properties, encode_properties
+    df = spark.createDataFrame([(7, "usb blue")], "query_len int, query string")
+    text = df.select(encode_properties("query_len", "query").alias("p"))
+    assert text.first().p == '{"query_len":7,"query":"usb blue"}'
+    back = text.select(decode_properties("p", "query_len INT, query STRING").alias("s")).first().s
+    assert (back.query_len, back.query) == (7, "usb blue")
