@@ -70,16 +70,15 @@ def user_outcomes(clean: DataFrame, sessions: DataFrame, exposure: DataFrame,
 
     ev = clean.select("user_id", "event_id", "session_id", "event_name", "event_ts",
                       "net_revenue")
+    # One projection of the exposure mart for every consumer, so its aggregation is
+    # planned once and its shuffle reused.
     exp = exposure.select("user_id", "experiment_id", "variant", "exposure_ts",
                           "exposure_session_id")
     joined = salted_join(ev, exp, "user_id", min_rows=hot_key_rows,
                          salt_cols=["event_id", "event_ts", "session_id"])
-    # Every exposed user has at least their exposure event, so the inner join keeps the
-    # whole population; the exposure columns are constant per user and ride along.
+    # Only fixed-width values are aggregated, so the per-user aggregate is a hash
+    # aggregate with partial aggregation before its shuffle.
     per_user = joined.groupBy("user_id").agg(
-        F.max("experiment_id").alias("experiment_id"),
-        F.max("variant").alias("variant"),
-        F.max("exposure_ts").alias("exposure_ts"),
         flag(spec.cart_event).alias("add_to_cart"),
         flag(spec.checkout_event).alias("begin_checkout"),
         flag(spec.purchase_event).alias("purchased"),
@@ -93,24 +92,28 @@ def user_outcomes(clean: DataFrame, sessions: DataFrame, exposure: DataFrame,
     ss = sessions.select("user_id", "session_id", "session_start_ts",
                          "session_duration_seconds")
     s_in_w = ((F.col("session_start_ts") >= t0) & (F.col("session_start_ts") < w_end))
-    dur = (salted_join(ss, exp.select("user_id", "exposure_ts"), "user_id",
-                       min_rows=hot_key_rows, salt_cols=["session_id", "session_start_ts"])
+    dur = (salted_join(ss, exp, "user_id", min_rows=hot_key_rows,
+                       salt_cols=["session_id", "session_start_ts"])
            .where(s_in_w)
            .groupBy("user_id")
            .agg(F.avg("session_duration_seconds").alias("avg_session_duration_seconds")))
 
-    out = per_user.join(dur, "user_id", "left")
+    # Every exposed user has at least the exposure event itself, so per_user holds the
+    # whole population; all three inputs are partitioned by user_id.
+    out = (exp.join(per_user, "user_id", "left")
+              .join(dur, "user_id", "left"))
     return out.select(
         "experiment_id", "user_id", "variant", "exposure_ts",
-        F.col("add_to_cart").cast("int"),
-        F.col("begin_checkout").cast("int"),
-        F.col("purchased").cast("int"),
+        F.coalesce("add_to_cart", F.lit(0)).cast("int").alias("add_to_cart"),
+        F.coalesce("begin_checkout", F.lit(0)).cast("int").alias("begin_checkout"),
+        F.coalesce("purchased", F.lit(0)).cast("int").alias("purchased"),
         F.coalesce("revenue", F.lit(0.0)).cast("double").alias("revenue"),
-        F.col("events_in_window").cast("bigint"),
-        F.col("events_in_exposure_session").cast("bigint"),
-        (F.col("events_in_exposure_session") <= 1).cast("int").alias("bounce"),
+        F.coalesce("events_in_window", F.lit(0)).cast("bigint").alias("events_in_window"),
+        F.coalesce("events_in_exposure_session", F.lit(0)).cast("bigint")
+         .alias("events_in_exposure_session"),
+        (F.coalesce("events_in_exposure_session", F.lit(0)) <= 1).cast("int").alias("bounce"),
         F.col("avg_session_duration_seconds").cast("double"),
-        F.col("retained_7d").cast("int"),
+        F.coalesce("retained_7d", F.lit(0)).cast("int").alias("retained_7d"),
     )
 
 

@@ -80,9 +80,7 @@ def clean_events(spark: SparkSession, root: str, spec: ExperimentSpec = Experime
         clean = clean.select(*columns)
     if not materialize:
         return clean
-    path = work_dir(spark, "clean_events_snapshot")
-    clean.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return snapshot(clean, "clean_events_snapshot")
 
 
 def exposure(spark: SparkSession, root: str, spec: ExperimentSpec = ExperimentSpec(),
@@ -91,18 +89,25 @@ def exposure(spark: SparkSession, root: str, spec: ExperimentSpec = ExperimentSp
     return marts.user_exposure(clean, spec)
 
 
+def snapshot(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back, so every
+    later consumer scans a file instead of recomputing (and re-shuffling) it."""
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def exposed_events(spark: SparkSession, root: str, spec: ExperimentSpec = ExperimentSpec()):
-    """(materialized clean events, exposure mart) for jobs that join the two."""
+    """(clean events, exposure mart), both materialized, for jobs that join the two."""
     clean = clean_events(spark, root, spec, materialize=True, columns=MART_COLUMNS)
-    return clean, marts.user_exposure(clean, spec)
+    return clean, snapshot(marts.user_exposure(clean, spec), "exposure_snapshot")
 
 
 def marts_from_raw(spark: SparkSession, root: str, spec: ExperimentSpec = ExperimentSpec()):
     """(clean events, exposure mart, outcome mart) from the raw tables; clean events
     are materialized once, the marts stay lazy."""
-    clean = clean_events(spark, root, spec, materialize=True, columns=MART_COLUMNS)
+    clean, exp = exposed_events(spark, root, spec)
     sessions = staging.stage_sessions(read_table(spark, root, "web_sessions"))
-    exp = marts.user_exposure(clean, spec)
     return clean, exp, marts.user_outcomes(clean, sessions, exp, spec)
 
 
