@@ -26,32 +26,35 @@ _SALT = "_salt"
 _HOT = "_hot"
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def hot_keys(df: DataFrame, key: str | Sequence[str], min_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Keys with at least ``min_rows`` rows (a partial aggregate, so skew-safe itself)."""
-    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    keys = [key] if isinstance(key, str) else list(key)
+    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") >= F.lit(min_rows))
-              .select(key, F.lit(True).alias(_HOT)))
+              .select(*keys, F.lit(True).alias(_HOT)))
 
 
-def salted_join(big: DataFrame, other: DataFrame, key: str, *, how: str = "inner",
+def salted_join(big: DataFrame, other: DataFrame, key: str | Sequence[str], *, how: str = "inner",
                 salt_cols: Sequence[str] | None = None, min_rows: int = HOT_KEY_ROWS,
                 salts: int = SALTS) -> DataFrame:
-    """Equi-join ``big`` to ``other`` on ``key`` with hot keys of ``big`` spread out.
+    """Equi-join ``big`` to ``other`` on ``key`` (one column or several) with hot keys
+    of ``big`` spread out.
 
     ``salt_cols`` (default: every column of ``big``) feed a deterministic hash that
     picks a row's sub-key, so a recomputed task sends each row to the same place.
     The hot-key list is broadcast; its size is bounded by ``rows / min_rows``.
     ``how`` is ``inner`` or ``left`` (``big`` on the left).
     """
-    hot = F.broadcast(hot_keys(big, key, min_rows))
+    keys = [key] if isinstance(key, str) else list(key)
+    hot = F.broadcast(hot_keys(big, keys, min_rows))
     cols = list(salt_cols or big.columns)
-    big_s = (big.join(hot, key, "left")
+    big_s = (big.join(hot, keys, "left")
                 .withColumn(_SALT, F.when(F.col(_HOT), F.pmod(F.xxhash64(*cols), F.lit(salts)))
                                      .otherwise(F.lit(0)).cast("int"))
                 .drop(_HOT))
-    other_s = (other.join(hot, key, "left")
+    other_s = (other.join(hot, keys, "left")
                     .withColumn(_SALT, F.explode(
                         F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1)))
                          .otherwise(F.array(F.lit(0)))))
                     .drop(_HOT))
-    return big_s.join(other_s, [key, _SALT], how).drop(_SALT)
+    return big_s.join(other_s, keys + [_SALT], how).drop(_SALT)

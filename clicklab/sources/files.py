@@ -2,14 +2,43 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+# Entries a table folder written by Spark may hold: data parts, partition folders,
+# commit markers and their checksums, staging folders and the streaming sink log.
+_TABLE_ENTRY = re.compile(r"^(part-.*|\.part-.*|_SUCCESS|\._SUCCESS\.crc|_spark_metadata|"
+                          r"_temporary|\.spark-staging-.*|[A-Za-z_][A-Za-z0-9_]*=.*)$")
+
+
+def ensure_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to replace a folder that is not a table written by Spark.
+
+    Jobs replace their previous output; a path that holds anything else (a typo
+    pointing at a home folder, say) is left alone and reported.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return
+    if not fs.getFileStatus(p).isDirectory():
+        raise ValueError(f"refusing to replace {path}: it is a file, not a table folder")
+    foreign = [st.getPath().getName() for st in fs.listStatus(p)
+               if not _TABLE_ENTRY.match(st.getPath().getName())]
+    if foreign:
+        raise ValueError(f"refusing to replace {path}: it holds {foreign[:5]}, "
+                         "which no table write produces")
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace the Parquet table at ``path`` with ``df``."""
+    ensure_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
 
 
@@ -22,6 +51,7 @@ def write_by_day(df: DataFrame, root: str, *, day_col: str = "dt") -> None:
     execution splits a large day over several writer tasks and merges small ones, so
     files stay near the advisory partition size whatever the day's volume.
     """
+    ensure_replaceable(df.sparkSession, root)
     (df.hint("rebalance", day_col)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
@@ -46,6 +76,7 @@ def load_clean_events(spark: SparkSession, root: str, schema: StructType | None
 def write_csv(df: DataFrame, path: str) -> None:
     """Headered CSV with doubled-quote escaping; NULL is an empty unquoted field and
     empty text a quoted empty field, so the two stay distinct on read-back."""
+    ensure_replaceable(df.sparkSession, path)
     (df.write.mode("overwrite")
        .option("header", True)
        .option("quote", '"')

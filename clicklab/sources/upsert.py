@@ -36,6 +36,8 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
            buckets: int = 64) -> None:
     """Insert or replace the rows of ``updates`` by ``keys`` in the table at ``path``."""
+    from clicklab.sources.files import ensure_replaceable
+    ensure_replaceable(spark, path)
     updates = updates.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
     if _exists(spark, path):
         touched = [r[BUCKET] for r in updates.select(BUCKET).distinct().collect()]   # <= buckets

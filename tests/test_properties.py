@@ -70,6 +70,8 @@ def test_sessions_do_not_depend_on_the_bucket_width(spark, sf0001):
     base = sorted(activity.sessionize(clean, 30).collect(), key=repr)
     for width in (7, 240, 1440):
         assert sorted(activity.sessionize(clean, 30, width).collect(), key=repr) == base
+    # Every bucket and every instant counted as hot: one-second sub-buckets and salting.
+    assert sorted(activity.sessionize(clean, 30, hot_bucket_rows=1).collect(), key=repr) == base
 
 
 def test_deduplication_is_idempotent(spark, sf0001):
@@ -122,3 +124,18 @@ def test_csv_round_trip_keeps_nulls_empty_text_and_quotes(spark):
     assert sorted(back.collect()) == sorted(df.collect())
     with pytest.raises(ValueError, match="received_ts"):
         read_csv(spark, out, EVENT_LOG_SCHEMA)
+
+
+def test_jobs_refuse_to_replace_a_folder_that_is_not_a_table(spark):
+    import os
+    from clicklab.sources import write_parquet
+    folder = tempfile.mkdtemp(prefix="not-a-table-")
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("keep me")
+    with pytest.raises(ValueError, match="refusing to replace"):
+        write_parquet(spark.range(3), folder)
+    assert os.path.exists(os.path.join(folder, "notes.txt"))
+    table = tempfile.mkdtemp(prefix="table-") + "/t"
+    write_parquet(spark.range(3), table)
+    write_parquet(spark.range(5), table)
+    assert spark.read.parquet(table).count() == 5
