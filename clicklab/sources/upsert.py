@@ -34,15 +34,24 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
-           buckets: int = 64) -> None:
-    """Insert or replace the rows of ``updates`` by ``keys`` in the table at ``path``."""
+           buckets: int = 64, bucket_keys: Sequence[str] | None = None,
+           deletes: DataFrame | None = None) -> None:
+    """Insert or replace the rows of ``updates`` by ``keys`` in the table at ``path``.
+
+    Rows are placed in buckets by ``bucket_keys`` (default ``keys``). ``deletes``
+    optionally lists further keys whose stored rows are removed, for updates that
+    replace rows under a different key (merged sessions start elsewhere).
+    """
+    bucket_keys = list(bucket_keys or keys)
     from clicklab.sources.files import ensure_replaceable
     ensure_replaceable(spark, path)
-    updates = updates.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
+    updates = updates.withColumn(BUCKET, bucket_of(bucket_keys, buckets)).checkpoint(eager=True)
     if _exists(spark, path):
         touched = [r[BUCKET] for r in updates.select(BUCKET).distinct().collect()]   # <= buckets
         stored = (spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
                   .join(updates.select(*keys), list(keys), "left_anti"))
+        if deletes is not None:
+            stored = stored.join(deletes.select(*keys), list(keys), "left_anti")
         new = stored.unionByName(updates.select(*stored.columns)).checkpoint(eager=True)
     else:
         new = updates
