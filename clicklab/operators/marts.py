@@ -23,6 +23,30 @@ OUTCOME_COLUMNS = ("experiment_id", "user_id", "variant", "exposure_ts", "add_to
                    "retained_7d")
 
 
+def exposure_candidates(clean: DataFrame, spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """Exposure events as ordered candidates: (user_id, ``first`` struct) where the
+    struct sorts by time, then integer event id (NULL last), then session."""
+    eid = to_id("event_id", clean.schema["event_id"].dataType)
+    return (clean.where(F.col("event_name") == F.lit(spec.exposure_event))
+                 .select("user_id", F.struct(
+                     F.col("event_ts").alias("ts"),
+                     eid.isNull().alias("eid_null"),
+                     eid.alias("eid"),
+                     F.col("session_id").alias("sid"),
+                     F.col("variant").alias("variant"),
+                     F.col("experiment_id").alias("experiment_id")).alias("first")))
+
+
+def first_of(candidates: DataFrame, keep_order: bool = False) -> DataFrame:
+    """The smallest candidate per user, as exposure mart columns (plus the ordering
+    struct when ``keep_order``, so later candidates can be merged in)."""
+    first = (candidates.groupBy("user_id").agg(F.min("first").alias("first")))
+    cols = [F.col("first.experiment_id").alias("experiment_id"), "user_id",
+            F.col("first.variant").alias("variant"), F.col("first.ts").alias("exposure_ts"),
+            F.col("first.sid").cast("bigint").alias("exposure_session_id")]
+    return first.select(*cols, *(["first"] if keep_order else []))
+
+
 def user_exposure(clean: DataFrame, spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
     """Each user's first exposure event, with its session, variant and experiment id.
 
@@ -30,22 +54,7 @@ def user_exposure(clean: DataFrame, spec: ExperimentSpec = ExperimentSpec()) ->
     A min over a struct reduces before the shuffle, so a user with millions of
     exposures sends one row per map task.
     """
-    eid = to_id("event_id", clean.schema["event_id"].dataType)
-    first = F.min(F.struct(
-        F.col("event_ts").alias("ts"),
-        eid.isNull().alias("eid_null"),
-        eid.alias("eid"),
-        F.col("session_id").alias("sid"),
-        F.col("variant").alias("variant"),
-        F.col("experiment_id").alias("experiment_id"),
-    )).alias("first")
-    return (clean.where(F.col("event_name") == F.lit(spec.exposure_event))
-                 .groupBy("user_id").agg(first)
-                 .select(F.col("first.experiment_id").alias("experiment_id"),
-                         "user_id",
-                         F.col("first.variant").alias("variant"),
-                         F.col("first.ts").alias("exposure_ts"),
-                         F.col("first.sid").cast("bigint").alias("exposure_session_id")))
+    return first_of(exposure_candidates(clean, spec))
 
 
 def user_outcomes(clean: DataFrame, sessions: DataFrame, exposure: DataFrame,
