@@ -207,10 +207,15 @@ def refresh_marts(spark: SparkSession, late_raw: DataFrame, assignments: DataFra
       (stored rows received before the cutoff plus the late rows), by dynamic
       partition overwrite. Rows received after the cutoff are replaced, not added, so
       a second refresh with the same cutoff changes nothing.
-    * Marts: exposure and outcomes are recomputed for the users the late rows touch
-      and merged in (anti-join the old rows, union the new); other users' rows are
-      copied unchanged. Intermediate results are checkpointed to the shared
-      checkpoint folder before a table they were read from is replaced.
+    * Exposure: for the users the late rows touch, the first exposure is re-derived
+      from the late rows and the stored exposure's own day only (an earlier exposure
+      can only come from a late row).
+    * Outcomes: window measures are recomputed from the days the changed users'
+      windows cover; the exposure-session count, which spans any time, comes from a
+      narrow scan of (user_id, session_id).
+    * Both marts are merged (old rows of changed users replaced); other users' rows
+      are copied unchanged. Results are checkpointed to the shared checkpoint folder
+      before a table they were read from is replaced.
     """
     cut = F.lit(cutoff).cast("timestamp_ntz")
     late = cleaning.clean_events(late_raw.where(F.col("received_ts") >= cut), assignments, spec)
@@ -223,12 +228,36 @@ def refresh_marts(spark: SparkSession, late_raw: DataFrame, assignments: DataFra
         rewritten = kept.unionByName(late.select(*cleaning.CLEAN_EVENT_COLUMNS)).checkpoint(eager=True)
         write_by_day(rewritten, paths.clean)
 
-    changed = late.select("user_id").distinct()
+    changed = late.select("user_id").distinct().checkpoint(eager=True)
     clean = load_clean_events(spark, paths.clean).select(*cleaning.CLEAN_EVENT_COLUMNS)
-    clean_changed = clean.join(changed, "user_id", "left_semi")
-    exp_changed = marts.user_exposure(clean_changed, spec)
-    out_changed = marts.user_outcomes(clean_changed, sessions.join(changed, "user_id", "left_semi"),
-                                      exp_changed, spec)
+    old_exp = spark.read.parquet(paths.exposure).join(changed, "user_id", "left_semi")
+    exp_days = [r["d"] for r in old_exp.select(F.to_date("exposure_ts").alias("d"))
+                .distinct().collect()]                                  # bounded by the calendar
+    around_old = (clean.where(F.col("dt").isin(exp_days))
+                       .join(old_exp.select("user_id"), "user_id", "left_semi"))
+    exp_changed = marts.first_of(marts.exposure_candidates(late, spec)
+                                 .unionByName(marts.exposure_candidates(around_old, spec))
+                                 ).checkpoint(eager=True)
+
+    span = max(spec.window_days, spec.retention_day + 1)
+    win_days = [r["d"] for r in exp_changed.select(F.explode(F.sequence(
+        F.to_date("exposure_ts"), F.date_add(F.to_date("exposure_ts"), span))).alias("d"))
+        .distinct().collect()]                                          # bounded by the calendar
+    history = (clean.where(F.col("dt").isin(win_days))
+                    .join(exp_changed.select("user_id"), "user_id", "left_semi"))
+    in_session = (clean.select("user_id", "session_id")
+                       .join(exp_changed.select("user_id", F.col("exposure_session_id")
+                                                .alias("session_id")),
+                             ["user_id", "session_id"], "left_semi")
+                       .groupBy("user_id").agg(F.count(F.lit(1)).alias("_ees")))
+    out_changed = (marts.user_outcomes(history,
+                                       sessions.join(changed, "user_id", "left_semi"),
+                                       exp_changed, spec)
+                   .join(in_session, "user_id", "left")
+                   .withColumn("events_in_exposure_session",
+                               F.coalesce("_ees", F.lit(0)).cast("bigint"))
+                   .withColumn("bounce", (F.col("events_in_exposure_session") <= 1).cast("int"))
+                   .drop("_ees"))
 
     def merge(path: str, fresh: DataFrame) -> DataFrame:
         old = spark.read.parquet(path)
@@ -238,4 +267,4 @@ def refresh_marts(spark: SparkSession, late_raw: DataFrame, assignments: DataFra
         return spark.read.parquet(path).select(*fresh.columns)
 
     merge(paths.exposure, exp_changed)
-    return merge(paths.outcomes, out_changed)
+    return merge(paths.outcomes, out_changed.select(*marts.OUTCOME_COLUMNS))
