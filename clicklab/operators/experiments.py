@@ -307,10 +307,10 @@ def assign_variants(users: DataFrame, registry: DataFrame,
 
     The arm is the first variant whose cumulative share exceeds the bucket (the last
     one if none does). Depends only on user id and experiment name, never on row order
-    or partitioning. The registry row is unique per name, so the broadcast holds one row.
+    or partitioning. Registry names are unique, so the broadcast holds one row.
     """
     reg = F.broadcast(registry.where(F.col("experiment_name") == F.lit(experiment_name))
-                      .select("experiment_name", "variants", "traffic_split").limit(1))
+                      .select("experiment_name", "variants", "traffic_split"))
     ids = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     cum = F.transform(F.col("traffic_split"), lambda x, i: F.aggregate(
         F.slice(F.col("traffic_split"), 1, i + 1), F.lit(0.0), lambda a, b: a + b))
@@ -339,7 +339,7 @@ def aa_test(outcomes: DataFrame, salt: str = "aa") -> DataFrame:
 def sample_ratio_mismatch(exposure: DataFrame, registry: DataFrame,
                           experiment_name: str = DEFAULT_EXPERIMENT_NAME) -> DataFrame:
     """Chi-square test of exposed users per arm against the planned split."""
-    reg = (registry.where(F.col("experiment_name") == F.lit(experiment_name)).limit(1)
+    reg = (registry.where(F.col("experiment_name") == F.lit(experiment_name))
                    .select(F.posexplode(F.arrays_zip("variants", "traffic_split")).alias("i", "z"))
                    .select("i", F.col("z.variants").alias("variant"),
                            F.col("z.traffic_split").alias("planned_share")))
