@@ -6,7 +6,6 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
@@ -16,15 +15,25 @@ _TABLE_ENTRY = re.compile(r"^(part-.*|\.part-.*|_SUCCESS|\._SUCCESS\.crc|_spark_
                           r"_temporary|\.spark-staging-.*|[A-Za-z_][A-Za-z0-9_]*=.*)$")
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) filesystem."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def ensure_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to replace a folder that is not a table written by Spark.
 
     Jobs replace their previous output; a path that holds anything else (a typo
     pointing at a home folder, say) is left alone and reported.
     """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return
     if not fs.getFileStatus(p).isDirectory():

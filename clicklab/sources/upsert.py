@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklab.sources.files import ensure_replaceable, path_exists
+
 BUCKET = "_bucket"
 
 
@@ -22,13 +24,6 @@ def bucket_of(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 
@@ -43,10 +38,9 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     replace rows under a different key (merged sessions start elsewhere).
     """
     bucket_keys = list(bucket_keys or keys)
-    from clicklab.sources.files import ensure_replaceable
     ensure_replaceable(spark, path)
     updates = updates.withColumn(BUCKET, bucket_of(bucket_keys, buckets)).checkpoint(eager=True)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         touched = [r[BUCKET] for r in updates.select(BUCKET).distinct().collect()]   # <= buckets
         stored = (spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
                   .join(updates.select(*keys), list(keys), "left_anti"))
