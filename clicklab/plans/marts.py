@@ -22,6 +22,7 @@ from clicklab.operators import experiments as ex
 from clicklab.operators.relational import preview, union_all
 from clicklab.operators.staging import stage_assignments, stage_sessions
 from clicklab.plans import pipeline
+from clicklab.plans.cleaning import write_clean_events
 from clicklab.plans.pipeline import work_dir
 from clicklab.sources import (
     CatalogWarehouse,
@@ -94,7 +95,7 @@ def _clean_to(spark, root, paths: MartPaths, spec, raw=None, assignments=None):
     arms = assignments if assignments is not None else stage_assignments(
         read_table(spark, root, "experiment_assignments"),
         default_experiment_id=spec.default_experiment_id)
-    write_by_day(cleaning.clean_events(raw, arms, spec), paths.clean)
+    write_clean_events(cleaning.clean_events(raw, arms, spec), paths.clean)
 
 
 def build_user_exposure(spark: SparkSession, root: str, out_root: str | None = None,
