@@ -7,7 +7,7 @@ data ever reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklab.config import DEFAULT_EXPERIMENT_NAME, ExperimentSpec
@@ -102,8 +102,9 @@ def ab_test_report(outcomes: DataFrame, alpha: float = 0.05,
                    spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
     """Per-variant summary rows, each carrying the z-test and the lift interval.
 
-    The test statistics are computed from the (tiny) per-variant table with window
-    sums over it, so the outcome mart is aggregated once.
+    The per-variant table is aggregated once more into a single row of arm
+    statistics, read on the driver (one row) and attached as literals, so the
+    statistics need neither a cross join nor a single-partition window.
     """
     y = F.col("purchased").cast("double")
     per = (outcomes.where(F.col("variant").isNotNull())
@@ -111,17 +112,16 @@ def ab_test_report(outcomes: DataFrame, alpha: float = 0.05,
                    .agg(F.count(F.lit(1)).alias("users"),
                         F.sum("purchased").cast("bigint").alias("conversions"),
                         F.avg("revenue").alias("revenue_per_user"),
-                        F.sum(y).alias("_x"), F.sum(y * y).alias("_q")))
-    everything = Window.partitionBy()
+                        F.sum(y).alias("_x"), F.sum(y * y).alias("_q"))).cache()
 
     def arm(col: str, label: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("variant") == F.lit(label), F.col(col)))
-                          .over(everything), F.lit(0))
+        return F.coalesce(F.sum(F.when(F.col("variant") == F.lit(label), F.col(col))), F.lit(0))
 
-    per = per.select("*",
-                     arm("users", spec.control).alias("n_a"), arm("users", spec.treatment).alias("n_b"),
-                     arm("_x", spec.control).alias("x_a"), arm("_x", spec.treatment).alias("x_b"),
-                     arm("_q", spec.control).alias("q_a"), arm("_q", spec.treatment).alias("q_b"))
+    row = per.agg(arm("users", spec.control).alias("n_a"), arm("users", spec.treatment).alias("n_b"),
+                  arm("_x", spec.control).alias("x_a"), arm("_x", spec.treatment).alias("x_b"),
+                  arm("_q", spec.control).alias("q_a"), arm("_q", spec.treatment).alias("q_b")).first()
+    per = per.withColumns({k: F.lit(row[k]).cast("double" if k[0] != "n" else "bigint")
+                           for k in ("n_a", "n_b", "x_a", "x_b", "q_a", "q_b")})
     z = z_test_columns()
     ci = interval_columns(alpha)
     return per.select("variant", "users", "conversions",
@@ -345,18 +345,20 @@ def sample_ratio_mismatch(exposure: DataFrame, registry: DataFrame,
                            F.col("z.traffic_split").alias("planned_share")))
     counts = exposure.groupBy("variant").agg(F.count(F.lit(1)).alias("observed"))
     per = (F.broadcast(reg).join(counts, "variant", "left")
-           .withColumn("observed", F.coalesce("observed", F.lit(0)).cast("bigint")))
-    everything = Window.partitionBy()
-    total = F.sum("observed").over(everything)
-    per = per.withColumn("expected", total * F.col("planned_share"))
-    k = F.count(F.lit(1)).over(everything)
-    chi = F.sum(F.pow(F.col("observed") - F.col("expected"), 2) / F.col("expected")).over(everything)
-    per = per.withColumn("_total", total).withColumn("_k", k).withColumn("_chi", chi)
-    chi_col = F.when(F.col("_total") > 0, F.col("_chi"))
+           .withColumn("observed", F.coalesce("observed", F.lit(0)).cast("bigint"))).cache()
+    # One row per registry arm: the totals are read on the driver as one row.
+    tot = per.agg(F.sum("observed").alias("total"), F.count(F.lit(1)).alias("k")).first()
+    total, k = int(tot["total"] or 0), int(tot["k"])
+    per = per.withColumn("expected", F.lit(float(total)) * F.col("planned_share"))
+    chi = None
+    if total > 0:
+        chi = float(per.agg(F.sum(F.pow(F.col("observed") - F.col("expected"), 2)
+                                  / F.col("expected")).alias("c")).first()["c"])
+    chi_col = F.lit(chi).cast("double")
     return per.select("variant", F.col("planned_share").cast("double"), "observed",
                       F.col("expected").cast("double"),
                       chi_col.alias("chi_square"),
-                      chi2_sf(chi_col, F.col("_k") - F.lit(1)).alias("p_value"))
+                      chi2_sf(chi_col, F.lit(float(k - 1))).alias("p_value"))
 
 
 def category_revenue_by_variant(clean: DataFrame, exposure: DataFrame, products: DataFrame,
