@@ -139,3 +139,14 @@ def test_jobs_refuse_to_replace_a_folder_that_is_not_a_table(spark):
     write_parquet(spark.range(3), table)
     write_parquet(spark.range(5), table)
     assert spark.read.parquet(table).count() == 5
+
+
+def test_salting_the_crawler_gives_the_same_outcomes(spark, sf001):
+    clean, exposure = pipeline.exposed_events(spark, sf001)
+    sessions = staging.stage_sessions(read_table(spark, sf001, "web_sessions"))
+    heavy = (clean.groupBy("user_id").count().orderBy(F.desc("count")).first())
+    assert heavy["count"] > 1000        # the crawler account
+    plain = sorted(marts.user_outcomes(clean, sessions, exposure).collect(), key=repr)
+    salted = sorted(marts.user_outcomes(clean, sessions, exposure, hot_key_rows=500).collect(),
+                    key=repr)
+    assert salted == plain
