@@ -14,6 +14,7 @@ from clicklab.config import DEFAULT_EXPERIMENT_NAME, ExperimentSpec
 from clicklab.functions import add_days, chi2_sf, micros_between, normal_quantile
 from clicklab.functions import normal_two_sided_p
 from clicklab.functions.events import MICROS_PER_DAY
+from clicklab.operators.skew import HOT_KEY_ROWS, salted_join
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -241,18 +242,18 @@ def _days_since(t0: str, ts: str) -> Column:
 
 
 def conversion_by_window_length(clean: DataFrame, exposure: DataFrame, max_days: int = 14,
-                                spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+                                spec: ExperimentSpec = ExperimentSpec(),
+                                hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Conversion per variant for outcome windows of 1..max_days days.
 
     Each user's first purchase at or after exposure is found once; the window lengths
     then become conditional counts in a single per-variant aggregate.
     """
-    from clicklab.operators.skew import salted_join
     exp = exposure.where(F.col("variant").isNotNull()).select("user_id", "variant", "exposure_ts")
     buys = clean.where(F.col("event_name") == F.lit(spec.purchase_event)).select(
         "user_id", "event_ts", "event_id")
     first = (salted_join(buys, exp.select("user_id", "exposure_ts"), "user_id",
-                         salt_cols=["event_id", "event_ts"])
+                         salt_cols=["event_id", "event_ts"], min_rows=hot_key_rows)
              .where(F.col("event_ts") >= F.col("exposure_ts"))
              .groupBy("user_id").agg(F.min(micros_between("exposure_ts", "event_ts")).alias("d")))
     per = exp.join(first, "user_id", "left")
@@ -268,16 +269,17 @@ def conversion_by_window_length(clean: DataFrame, exposure: DataFrame, max_days:
                         _div(F.col("r.c"), F.col("users")).alias("conversion_rate")))
 
 
-def retention_curve(clean: DataFrame, exposure: DataFrame, max_day: int = 14) -> DataFrame:
+def retention_curve(clean: DataFrame, exposure: DataFrame, max_day: int = 14,
+                    hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Day-k return rate after first exposure, k = 1..max_day, per variant.
 
     A user returns on day k with any event in [t0 + k days, t0 + k + 1 days).
     Distinct (user, k) pairs are reduced before their shuffle.
     """
-    from clicklab.operators.skew import salted_join
     exp = exposure.where(F.col("variant").isNotNull()).select("user_id", "variant", "exposure_ts")
     ev = clean.select("user_id", "event_ts", "event_id")
-    hits = (salted_join(ev, exp, "user_id", salt_cols=["event_id", "event_ts"])
+    hits = (salted_join(ev, exp, "user_id", salt_cols=["event_id", "event_ts"],
+                        min_rows=hot_key_rows)
             .withColumn("day", _days_since("exposure_ts", "event_ts"))
             .where((F.col("day") >= 1) & (F.col("day") <= max_day))
             .select("user_id", "variant", "day").distinct()
@@ -362,18 +364,19 @@ def sample_ratio_mismatch(exposure: DataFrame, registry: DataFrame,
 
 
 def category_revenue_by_variant(clean: DataFrame, exposure: DataFrame, products: DataFrame,
-                                spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+                                spec: ExperimentSpec = ExperimentSpec(),
+                                hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """In-window purchases, units and net revenue per variant and product category.
 
     Purchases are reduced to (variant, product) before the catalogue join, so popular
     products never concentrate raw rows in one task.
     """
-    from clicklab.operators.skew import salted_join
     exp = exposure.where(F.col("variant").isNotNull()).select("user_id", "variant", "exposure_ts")
     buys = clean.where(F.col("event_name") == F.lit(spec.purchase_event)).select(
         "user_id", "event_id", "event_ts", "product_id", "quantity", "net_revenue")
     w_end = add_days("exposure_ts", spec.window_days)
-    per_product = (salted_join(buys, exp, "user_id", salt_cols=["event_id", "event_ts"])
+    per_product = (salted_join(buys, exp, "user_id", salt_cols=["event_id", "event_ts"],
+                               min_rows=hot_key_rows)
                    .where((F.col("event_ts") >= F.col("exposure_ts")) & (F.col("event_ts") < w_end))
                    .groupBy("variant", "product_id")
                    .agg(F.count(F.lit(1)).alias("purchases"),

@@ -150,3 +150,14 @@ def test_salting_the_crawler_gives_the_same_outcomes(spark, sf001):
     salted = sorted(marts.user_outcomes(clean, sessions, exposure, hot_key_rows=500).collect(),
                     key=repr)
     assert salted == plain
+
+
+def test_salted_readouts_match_their_plain_results(spark, sf001):
+    from clicklab.operators import experiments as ex
+    clean, exposure = pipeline.exposed_events(spark, sf001)
+    products = read_table(spark, sf001, "catalog_products")
+    for build in (lambda h: ex.conversion_by_window_length(clean, exposure, hot_key_rows=h),
+                  lambda h: ex.retention_curve(clean, exposure, hot_key_rows=h),
+                  lambda h: ex.category_revenue_by_variant(clean, exposure, products,
+                                                           hot_key_rows=h)):
+        assert sorted(build(1 << 20).collect(), key=repr) == sorted(build(5).collect(), key=repr)
