@@ -34,7 +34,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            if params[:2] in (["spark", "root"], ["spark", "csv_path"]):
                 found[name] = fn
     return found
 
@@ -60,7 +60,9 @@ def run(spark: SparkSession, job: str, root: str, out: str | None = None,
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted(jobs()))
-    parser.add_argument("--root", required=True, help="folder holding <table>.parquet raw tables")
+    parser.add_argument("--root", required=True,
+                        help="folder holding <table>.parquet raw tables (for ingest_event_log_csv: "
+                             "the folder of CSV files)")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--work", help="folder for the tables a job writes on the way")
     args = parser.parse_args(argv)
