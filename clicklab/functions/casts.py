@@ -14,6 +14,8 @@ from pyspark.sql.types import DataType, StringType
 TS_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 # A bare calendar date, read as midnight where a caller allows it.
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+# Decimal text: sign, integer digits, optional fraction, optional exponent.
+_NUMBER = r"^[+-]?(\d*)(?:\.(\d*))?(?:[eE]([+-]?\d+))?$"
 
 
 def _col(c) -> Column:
@@ -53,9 +55,18 @@ def to_id(c, dtype: DataType | None = None) -> Column:
     if dtype is not None and not isinstance(dtype, StringType):
         return c.try_cast("bigint")
     # Fast path: plain integer text (the common case) casts directly; only the rest
-    # ('12.0', '1e3', junk) takes the decimal route.
-    d = strip_ws(c).try_cast("decimal(38,18)")
-    return F.coalesce(c.try_cast("bigint"), F.when(d == F.floor(d), d.try_cast("bigint")))
+    # ('12.0', '1e3', junk) takes the decimal route. A number is whole when its mantissa
+    # is zero or its significant fractional digits do not outnumber its exponent; this
+    # is decided on the text, so no rounding of long fractions can pass a fraction.
+    t = strip_ws(c)
+    frac = F.regexp_extract(t, _NUMBER, 2)
+    exp = F.regexp_extract(t, _NUMBER, 3)
+    digits = F.length(F.regexp_replace(frac, "0+$", ""))
+    zero = F.regexp_replace(F.concat(F.regexp_extract(t, _NUMBER, 1), frac), "0", "") == ""
+    power = F.coalesce(F.when(exp != "", exp.try_cast("int")), F.lit(0))
+    whole = t.rlike(_NUMBER) & (zero | (digits <= power))
+    return F.coalesce(c.try_cast("bigint"),
+                      F.when(whole, t.try_cast("decimal(38,18)").try_cast("bigint")))
 
 
 def to_number(c, dtype: DataType | None = None) -> Column:

@@ -20,6 +20,13 @@ def test_to_id_accepts_whole_numbers_only(spark):
                                         None, 1000102264, 5]
 
 
+def test_to_id_decides_wholeness_on_the_text(spark):
+    vals = ["5.0000000000000000001", "1.5e1", "1.25e1", "0e-5", "1e-30", "12.", ".5", "1e30",
+            "00012.000", "-7.0", "e3", "."]
+    assert _one(spark, to_id, vals) == [None, 15, None, 0, None, 12, None, None, 12, -7,
+                                        None, None]
+
+
 def test_numbers_and_truncated_quantities(spark):
     assert _one(spark, to_number, ["2.50", "-1", "NaN", "Infinity", "x", None]) == \
         [2.5, -1.0, None, None, None, None]
