@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,30 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicklab.config import ExperimentSpec
 from clicklab.operators import cleaning, marts, staging
 from clicklab.sources import read_table
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
-
-    It is the session's checkpoint directory (``spark.checkpoint.dir``), which a
-    cluster points at shared storage. Only when none is set, a folder under the
-    catalog warehouse (also shared storage on a cluster) is registered as the
-    checkpoint directory; a machine-local temporary folder would not survive a lost
-    executor.
-    """
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        base = f"{warehouse.rstrip('/')}/_clicklab_checkpoints"
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(base)
-    return base
-
-
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's output under :func:`checkpoint_root`."""
-    return f"{checkpoint_root(spark).rstrip('/')}/clicklab/{name}-{uuid.uuid4().hex[:12]}"
+from clicklab.sources.scratch import work_dir
 
 
 @dataclass(frozen=True)
