@@ -57,7 +57,7 @@ def _crowded_pairs(lines: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_chars: int = MIN_CHARS) -> DataFrame:
+                        min_chars: int = MIN_CHARS, most: float = 1.0) -> DataFrame:
     """``docs`` with repeated lines taken out of the text, and two more columns:
     ``dropped_lines`` and ``dropped_chars`` (of the dropped lines, without line ends).
 
@@ -65,7 +65,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     is one edit (a character put in, taken out or replaced) away, whether that one stays
     or not. Lines end at "\\n"; those with fewer than ``min_chars`` characters, such as
     blank lines and brackets, always stay. A null text stays null and a null id comes
-    first. Rows that repeat both id and text are one document. Columns named as the new
+    first. Rows that repeat both id and text are one document. A text that would lose more
+    than the share ``most`` of its characters is left whole. Columns named as the new
     ones are replaced; all others pass through.
 
     Equal lines are grouped by a 128-bit hash. Only lines that share a half with a
@@ -109,7 +110,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     columns = [c for c in docs.columns if c not in ("dropped_lines", "dropped_chars")]
     own = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("doc"),
                       F.col(id_col).alias("own_id"), F.xxhash64(text).alias("own_th"), text.alias("own_text"))
-    found = own.join(dropped, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_th") == F.col("th")), "left")
+    found = own.join(dropped, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_th") == F.col("th"))
+                     & (F.col("chars") <= F.char_length("own_text") * F.lit(float(most))), "left")
     # What stays are the runs of lines between the dropped places.
     ends = F.concat(F.array(F.lit(-1)), "places", F.array(F.size("all")))
     runs = F.transform(F.sequence(F.lit(1), F.size("ends") - 1), lambda k: F.slice(
