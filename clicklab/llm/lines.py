@@ -12,6 +12,17 @@ MIN_CHARS = 20
 CROWD = 20
 
 
+# A side of a join up to this many numbers (8 bytes each) is sent to every executor.
+SMALL = 2_000_000
+
+
+def _if_small(df: DataFrame, numbers: Column) -> DataFrame:
+    """``df``, a written table, to be broadcast if all its rows together have no more than
+    ``SMALL`` numbers; the texts that it joins then stay where they are. A larger one is
+    joined by a shuffle."""
+    return F.broadcast(df) if (df.agg(F.sum(numbers)).first()[0] or 0) <= SMALL else df
+
+
 def _segments(line: Column) -> Column:
     """Hashes under which two lines meet if one edit turns one into the other.
 
@@ -85,8 +96,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                    .where("lo != hi").select("key"))
     met = scratch.keep(filed.join(shared, "key").distinct(), "met")
     sizes = met.groupBy("key").count()
+    few_lines = scratch.keep(met.select("h1").distinct(), "few_lines")
     suspects = scratch.keep(
-        places.join(met.select("h1").distinct(), "h1").groupBy("h1", "h2").agg(F.any_value("line").alias("line"))
+        places.join(_if_small(few_lines, F.lit(1)), "h1").groupBy("h1", "h2").agg(F.any_value("line").alias("line"))
               .join(lines.drop("n"), ["h1", "h2"]), "suspects")
     few = met.join(sizes.where(F.col("count") <= CROWD), "key").select("key", "h1")
     pairs = (few.select("key", F.col("h1").alias("a")).join(few.select("key", F.col("h1").alias("b")), "key")
@@ -101,16 +113,16 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     marked = scratch.keep(lines.join(later, ["h1", "h2"], "left")
                                .where((F.col("n") > 1) | F.col("near")), "marked")
 
-    dropped = (places.select("h1", "h2", "id", "th", "pos", F.char_length("line").alias("chars"))
+    dropped = scratch.keep(places.select("h1", "h2", "id", "th", "pos", F.char_length("line").alias("chars"))
                      .join(marked, ["h1", "h2"])
                      .where(F.col("near") | ~F.struct("id", "th", "pos").eqNullSafe(F.col("first")))
                      .groupBy("id", "th", "pos").agg(F.first("chars").alias("chars"))
                      .groupBy("id", "th").agg(F.sort_array(F.collect_list("pos")).alias("places"),
-                                              F.sum("chars").alias("chars")))
+                                              F.sum("chars").alias("chars")), "dropped")
     columns = [c for c in docs.columns if c not in ("dropped_lines", "dropped_chars")]
     own = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("doc"),
                       F.col(id_col).alias("own_id"), F.xxhash64(text).alias("own_th"), text.alias("own_text"))
-    found = own.join(dropped, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_th") == F.col("th"))
+    found = own.join(_if_small(dropped, F.size("places") + 3), F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_th") == F.col("th"))
                      & (F.col("chars") <= F.char_length("own_text") * F.lit(float(most))), "left")
     # What stays are the runs of lines between the dropped places.
     ends = F.concat(F.array(F.lit(-1)), "places", F.array(F.size("all")))
