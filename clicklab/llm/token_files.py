@@ -10,6 +10,7 @@ vocabulary allows it.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -25,47 +26,60 @@ from clicklab.llm.word_ids import WordIds
 
 SEQUENCE = 2048
 TEXT_BYTES = 4_000_000                # text encoded at a time
+_MARK = re.compile(r"(?<=[^\W\d_])([.,])(?=[ \n]|$)")
 PIECE = pa.struct([("id", pa.int64()), ("at", pa.int32()), ("length", pa.int32()), ("begins", pa.bool_())])
 
 
+def _words(text: str) -> list[str]:
+    """The text in parts that have the same ids alone. Lower-casing and cutting off the
+    mark after a word leave fewer different parts. Σ, whose lower case depends on its
+    place in Python, and special tokens, which only count in lower case, forbid the first."""
+    if "Σ" not in text and "<|" not in text:
+        text = text.lower()
+    return _MARK.sub(r" \1", text).replace("\n", " ").split(" ")
+
+
 @cache
 def _encoder(data: bytes) -> tuple[WordIds, int]:
     """Word lookup of a tokenizer file, kept by a worker for its later tasks, and the
     size of the vocabulary.
 
-    The tokenizer must drop white space and look at nothing beyond it, as lower-casing
-    vocabularies with word ends do; words then have the same ids alone and in a text.
+    The tokenizer must lower-case texts, drop white space and part letters from marks, so
+    that the words of :func:`_words` have the same ids alone and in a text.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"       # Spark runs a task on every core
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_buffer(data)
-    special = next(iter(sorted(tokenizer.get_added_tokens_decoder().items())), None)
+    vocabulary = tokenizer.get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(words: list[str]) -> list[np.ndarray]:
-        # Many words at once, parted by a special token, take a third of the time. Words
-        # that could hold such a token go alone.
-        apart = [special is None or "<" in w for w in words]
-        plain = [w for w, a in zip(words, apart) if not a]
-        found = {}
-        groups = [plain[k:k + 500] for k in range(0, len(plain), 500)]
-        if groups:
-            mark, text = special[0], special[1].content
-            for group, e in zip(groups, tokenizer.encode_batch_fast([text.join(g) for g in groups], add_special_tokens=False)):
-                ids = np.array(e.ids, np.uint32)
-                # Every word but the first starts after a mark.
-                cuts = [-1, *np.flatnonzero(ids == mark).tolist(), len(ids)]
-                found.update((w, ids[a + 1:b]) for w, a, b in zip(group, cuts, cuts[1:]))
-        alone = [w for w, a in zip(words, apart) if a]
-        whole = {w: np.array(e.ids, np.uint32) for w, e in zip(alone, tokenizer.encode_batch_fast(alone, add_special_tokens=False))}
-        return [whole[w] if a else found[w] for w, a in zip(words, apart)]
-
+        # A run of letters ends with the one token that says so. Many of them are encoded
+        # in a row, which takes half the time, and parted after those tokens.
+        found: dict[str, np.ndarray] = {}
+        letters = [w for w in words if w.isalpha()]
+        groups = [letters[k:k + 500] for k in range(0, len(letters), 500)]
+        for group, e in zip(groups, tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(e.ids, np.uint32)
+            cuts = [0, *(np.flatnonzero(ends[ids]) + 1).tolist()]
+            if len(cuts) == len(group) + 1:              # else a letter became a letter and a mark
+                found.update((w, ids[a:b]) for w, a, b in zip(group, cuts, cuts[1:]))
+        alone = [w for w in words if w not in found]
+        found.update((w, np.array(e.ids, np.uint32)) for w, e in
+                     zip(alone, tokenizer.encode_batch_fast(alone, add_special_tokens=False)))
+        return [found[w] for w in words]
+
+    probe = "It's a Test, of 12.5 words...\nÉTÉ (x)!"
+    if np.concatenate(encode(_words(probe))).tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
+        raise ValueError("the tokenizer must lower-case texts, drop white space and mark the ends of words")
     return WordIds(encode), tokenizer.get_vocab_size()
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], words: WordIds, end_id: int) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """(document ids, token ids of all, tokens of each with its end id) by some texts at a time."""
     def run(ids: list, texts: list[str]):
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        split = [_words(t) for t in texts]
         flat, upto = words([w for s in split for w in s])
         ends = upto[np.cumsum([len(s) for s in split])]
         return ids, np.insert(flat, ends, end_id), np.diff(ends, prepend=0) + 1
