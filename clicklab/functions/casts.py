@@ -75,7 +75,8 @@ def to_number(c, dtype: DataType | None = None) -> Column:
     x = c.try_cast("double")
     if dtype is not None and not isinstance(dtype, StringType):
         return x
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    # A plain cast also reads Java's number suffixes and hexadecimal digits.
+    return F.when(strip_ws(c).rlike(_NUMBER) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
 def to_int(c, dtype: DataType | None = None) -> Column:

@@ -340,7 +340,8 @@ def aa_test(outcomes: DataFrame, salt: str = "aa") -> DataFrame:
 
 def sample_ratio_mismatch(exposure: DataFrame, registry: DataFrame,
                           experiment_name: str = DEFAULT_EXPERIMENT_NAME) -> DataFrame:
-    """Chi-square test of exposed users per arm against the planned split."""
+    """Chi-square test of exposed users per arm against the planned split. An arm with a
+    planned share of 0 is listed and left out of the test."""
     reg = (registry.where(F.col("experiment_name") == F.lit(experiment_name))
                    .select(F.posexplode(F.arrays_zip("variants", "traffic_split")).alias("i", "z"))
                    .select("i", F.col("z.variants").alias("variant"),
@@ -349,13 +350,14 @@ def sample_ratio_mismatch(exposure: DataFrame, registry: DataFrame,
     per = (F.broadcast(reg).join(counts, "variant", "left")
            .withColumn("observed", F.coalesce("observed", F.lit(0)).cast("bigint"))).cache()
     # One row per registry arm: the totals are read on the driver as one row.
-    tot = per.agg(F.sum("observed").alias("total"), F.count(F.lit(1)).alias("k")).first()
+    tot = per.agg(F.sum(F.when(F.col("planned_share") > 0, F.col("observed"))).alias("total"),
+                  F.count_if(F.col("planned_share") > 0).alias("k")).first()
     total, k = int(tot["total"] or 0), int(tot["k"])
     per = per.withColumn("expected", F.lit(float(total)) * F.col("planned_share"))
     chi = None
     if total > 0:
-        chi = float(per.agg(F.sum(F.pow(F.col("observed") - F.col("expected"), 2)
-                                  / F.col("expected")).alias("c")).first()["c"])
+        chi = float(per.agg(F.sum(F.coalesce(F.try_divide(F.pow(F.col("observed") - F.col("expected"), 2),
+                                                          F.col("expected")), F.lit(0.0))).alias("c")).first()["c"])
     chi_col = F.lit(chi).cast("double")
     return per.select("variant", F.col("planned_share").cast("double"), "observed",
                       F.col("expected").cast("double"),

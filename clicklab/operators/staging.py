@@ -15,7 +15,6 @@ from clicklab.config import DEFAULT_EXPERIMENT_ID
 from clicklab.functions import clean_label, duration_seconds, to_id, to_number, to_ts
 from clicklab.operators.relational import (
     drop_null_keys,
-    keep_first,
     map_columns,
     require_columns,
     with_default,
@@ -94,10 +93,12 @@ def stage_assignments(raw: DataFrame, mapping: Mapping[str, str] | None = None,
     """One assignment per user: earliest ``assignment_ts`` (NULL last), then variant
     ascending (NULL last). Rows whose id is unreadable are dropped."""
     cast = drop_null_keys(cast_assignments(raw, mapping, default_experiment_id), ["user_id"])
-    return keep_first(cast, ["user_id"], [F.asc_nulls_last("assignment_ts"),
-                                          F.asc_nulls_last("variant"),
-                                          F.asc_nulls_last("experiment_name"),
-                                          F.asc_nulls_last("experiment_id")])
+    # An aggregate, unlike a window, tells the optimizer that user_id is unique: a query
+    # that joins the assignments and doesn't use them then drops the join.
+    order = [c for name in ("assignment_ts", "variant", "experiment_name", "experiment_id")
+             for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+    return (cast.groupBy("user_id").agg(F.min(F.struct(*order)).alias("first"))
+                .select("first.experiment_name", "user_id", "first.variant", "first.assignment_ts", "first.experiment_id"))
 
 
 def flag_new_users(users: DataFrame, start: str = "2025-09-01 00:00:00", days: int = 30) -> DataFrame:

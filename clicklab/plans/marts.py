@@ -129,7 +129,9 @@ def conform_user_outcomes(spark: SparkSession, root: str,
 
 
 def default_warehouse(spark: SparkSession) -> CatalogWarehouse:
-    return CatalogWarehouse("clicklab_marts", location=work_dir(spark, "warehouse"))
+    """A database of its own for each publish, so that a later one leaves it alone."""
+    location = work_dir(spark, "warehouse")
+    return CatalogWarehouse(f"clicklab_marts_{location.rpartition('-')[2]}", location=location)
 
 
 def publish(exposure: DataFrame, outcomes: DataFrame, warehouse) -> DataFrame:

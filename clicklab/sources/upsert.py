@@ -40,6 +40,8 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     bucket_keys = list(bucket_keys or keys)
     ensure_replaceable(spark, path)
     updates = updates.withColumn(BUCKET, bucket_of(bucket_keys, buckets)).checkpoint(eager=True)
+    if updates.isEmpty() and deletes is None:
+        return                      # an empty first write would leave a table without a schema
     if path_exists(spark, path):
         touched = [r[BUCKET] for r in updates.select(BUCKET).distinct().collect()]   # <= buckets
         stored = (spark.read.parquet(path).where(F.col(BUCKET).isin(touched))

@@ -59,3 +59,19 @@ def test_payload_round_trip(spark):
     assert text.first().p == '{"query_len":7,"query":"usb blue"}'
     back = text.select(decode_properties("p", "query_len INT, query STRING").alias("s")).first().s
     assert (back.query_len, back.query) == (7, "usb blue")
+
+
+def test_only_decimal_text_is_a_number(spark):
+    """Made-up junk that a plain cast would read as numbers."""
+    from clicklab.functions import to_number
+    rows = [(t,) for t in ("12d", "3F", "0x1p3", "NaN", "Infinity", "", ".", " 12.50 ", "-3", "1e2", ".5")]
+    got = [r[0] for r in spark.createDataFrame(rows, "t string").select(to_number("t")).collect()]
+    assert got == [None] * 7 + [12.5, -3.0, 100.0, 0.5]
+
+
+def test_only_valid_json_is_decoded(spark):
+    """Made-up payloads that are no JSON although they start like it."""
+    from clicklab.functions import decode_properties
+    rows = [(t,) for t in ('{"n":5} junk', "{'n':6}", '{"n":4}}', '{"n":1},{"n":2}', "", None, '{"n":7}')]
+    got = spark.createDataFrame(rows, "t string").select(decode_properties("t", "n INT")["n"]).collect()
+    assert [r[0] for r in got] == [None] * 6 + [7]

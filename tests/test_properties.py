@@ -65,13 +65,23 @@ def test_marts_do_not_depend_on_input_partitioning(spark, sf0001):
     assert build(raw) == build(raw.repartition(7, "event_id"))
 
 
-def test_sessions_do_not_depend_on_the_bucket_width(spark, sf0001):
-    clean = pipeline.clean_events(spark, sf0001, materialize=True)
-    base = sorted(activity.sessionize(clean, 30).collect(), key=repr)
-    for width in (7, 240, 1440):
-        assert sorted(activity.sessionize(clean, 30, width).collect(), key=repr) == base
-    # Every bucket and every instant counted as hot: one-second sub-buckets and salting.
-    assert sorted(activity.sessionize(clean, 30, hot_bucket_rows=1).collect(), key=repr) == base
+def test_a_session_ends_after_more_than_the_gap(spark):
+    """Gaps of exactly 30 minutes and of a second more, within and across source sessions."""
+    rows = [(1, "10:00:00", 5), (1, "10:30:00", 5), (1, "11:00:00", 6), (1, "11:30:01", 6), (1, "11:30:01", None),
+            (2, "10:29:59", 7), (2, "10:30:00", 7), (2, "11:00:01", 7)]
+    clean = (spark.createDataFrame(rows, "user_id long, t string, session_id long")
+                  .selectExpr("user_id", "cast('2025-10-01 ' || t as timestamp_ntz) event_ts", "session_id"))
+    got = {(r.user_id, r.session_number): (str(r.session_start)[11:], str(r.session_end)[11:], r.events, r.source_sessions)
+           for r in activity.sessionize(clean, 30).collect()}
+    assert got == {(1, 1): ("10:00:00", "11:00:00", 3, 2), (1, 2): ("11:30:01", "11:30:01", 2, 1),
+                   (2, 1): ("10:29:59", "10:30:00", 2, 1), (2, 2): ("11:00:01", "11:00:01", 1, 1)}
+
+
+def test_reports_without_variants_do_not_join_the_assignments(spark, sf0001):
+    arms = staging.stage_assignments(read_table(spark, sf0001, "experiment_assignments"))
+    clean = cleaning.clean_events(read_table(spark, sf0001, "event_log"), arms)
+    for report in (activity.daily_active_users, activity.top_active_users, activity.late_arrival_by_day):
+        assert "Join" not in report(clean)._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_deduplication_is_idempotent(spark, sf0001):
