@@ -34,7 +34,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", "quality")
-    return (with_quality(docs, fit_quality(docs.join(labels, "doc_id")))
+    return (with_quality(docs, fit_quality(docs, labels))
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 

@@ -78,22 +78,25 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.01) -> np.ndarray
     return w / scale
 
 
-def fit_quality(labelled: DataFrame, max_texts: int = 3000, text_col: str = "text",
-                label_col: str = "quality") -> QualityModel:
-    """Fit on at most ``max_texts`` good (label 1) and as many bad (0) texts, chosen by
-    hash, and on ``SAMPLE_CHARS`` characters of each from a place that the hash gives.
-    Other labels, null ones included, and null texts are ignored.
+def fit_quality(docs: DataFrame, labels: DataFrame, max_texts: int = 3000, id_col: str = "doc_id",
+                text_col: str = "text", label_col: str = "quality") -> QualityModel:
+    """Fit on the texts of at most ``max_texts`` good (label 1) and as many bad (0) ids,
+    chosen by hash, and on ``SAMPLE_CHARS`` characters of each from a place that the hash
+    gives. Other labels, null ones included, and null texts are ignored.
 
     Half of the texts make the dictionaries. The other half, which the dictionaries have
     not seen, calibrates the score. Without texts of both kinds every score is the share
     of good texts, smoothed by one text of each kind.
     """
-    text, draw = F.col(text_col), F.xxhash64(text_col)
-    start = F.pmod(draw, F.greatest(F.char_length(text) - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
-    picked = labelled.where(text.isNotNull()).select(
-        F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text"), draw.alias("draw"), F.col(label_col).alias("label"))
-    texts = [[r[0] for r in picked.where(F.col("label") == k).orderBy("draw", "text").limit(max_texts).select("text").collect()]
-             for k in (0, 1)]
+    own = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    first, second = (own.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(max_texts) for k in (0, 1))
+    text = F.col("text")
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.char_length(text) - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    # The chosen ids are few by their limit, so the documents stay where they are.
+    picked = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(text.isNotNull())
+                  .join(F.broadcast(first.unionByName(second)), "id")
+                  .select("label", F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text")).collect())
+    texts = [sorted(r.text for r in picked if r.label == k) for k in (0, 1)]
     for t in texts:
         random.Random(7).shuffle(t)
     if min(map(len, texts)) < 2:

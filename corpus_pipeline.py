@@ -26,8 +26,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labelled ones, takes for good."""
-    labels = read_table(spark, root, "labels").select("doc_id", "quality")
-    model = fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality(docs, read_table(spark, root, "labels"))
     return with_quality(docs, model).where("score >= 0.5").select(*COLUMNS)
 
 

@@ -20,7 +20,7 @@ def labelled(spark):
 
 def test_held_out_accuracy(labelled):
     seen = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
-    scored = with_quality(labelled.where(~seen), fit_quality(labelled.where(seen)))
+    scored = with_quality(labelled.where(~seen), fit_quality(labelled.select('doc_id', 'text'), labelled.where(seen).select('doc_id', 'quality')))
     by_label = {r.quality: r for r in scored.groupBy("quality").agg(
         F.avg((F.col("score") >= 0.5).cast("int")).alias("good"), F.avg("score").alias("score")).collect()}
     assert by_label[1].good > 0.97 and by_label[0].good < 0.1
@@ -31,7 +31,7 @@ def test_odd_tables(spark):
     rows = [(1, None, 1, None, None, None), (None, "", 0, "x", None, None), (2, "a" * 100_000, 7, None, None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
     for table in (docs, docs.limit(0)):                      # no text of both kinds
-        assert {r.score for r in with_quality(docs, fit_quality(table)).collect()} <= {0.5, 1 / 3}
+        assert {r.score for r in with_quality(docs, fit_quality(docs, table)).collect()} <= {0.5, 1 / 3}
     few = spark.createDataFrame([(k, f"text {k} {'!' * 9 * (k % 2)}", k % 2, None, None, None) for k in range(12)], SCHEMA)
-    assert all(0 <= r.score <= 1 for r in with_quality(docs, fit_quality(few)).collect())
-    assert with_quality(docs.limit(0), fit_quality(few)).count() == 0
+    assert all(0 <= r.score <= 1 for r in with_quality(docs, fit_quality(few, few)).collect())
+    assert with_quality(docs.limit(0), fit_quality(few, few)).count() == 0
