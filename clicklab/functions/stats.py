@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from clicklab.functions.casts import _col
@@ -39,3 +39,17 @@ def chi2_sf(x, dof) -> Column:
     return F.when(x.isNotNull() & dof.isNotNull() & (dof > 0), F.reflect(
         F.lit("org.apache.commons.math3.special.Gamma"), F.lit("regularizedGammaQ"), a, b
     ).cast("double"))
+
+
+def _student_t(spark: SparkSession, dof: float):
+    return spark._jvm.org.apache.commons.math3.distribution.TDistribution(float(dof))
+
+
+def student_t_two_sided_p(spark: SparkSession, t: float, dof: float) -> float:
+    """Chance of a value at least as far from 0 as ``t`` under Student's t distribution."""
+    return 2.0 * _student_t(spark, dof).cumulativeProbability(-abs(float(t)))
+
+
+def student_t_quantile(spark: SparkSession, p: float, dof: float) -> float:
+    """Quantile of Student's t distribution."""
+    return _student_t(spark, dof).inverseCumulativeProbability(float(p))

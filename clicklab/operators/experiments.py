@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clicklab.config import DEFAULT_EXPERIMENT_NAME, ExperimentSpec
 from clicklab.functions import add_days, chi2_sf, micros_between, normal_quantile
-from clicklab.functions import normal_two_sided_p
+from clicklab.functions import normal_two_sided_p, strip_ws, student_t_quantile, student_t_two_sided_p
 from clicklab.functions.events import MICROS_PER_DAY
 from clicklab.operators.skew import HOT_KEY_ROWS, salted_join
 
@@ -99,6 +99,47 @@ def lift_confidence_interval(outcomes: DataFrame, alpha: float = 0.05,
                     c["ci_low"].alias("ci_low"), c["ci_high"].alias("ci_high"))
 
 
+def guardrail_bounce_test(outcomes: DataFrame, spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """Pooled z-test of the bounce rate; a difference above 0 means that treatment bounces
+    more. NULL rules are those of :func:`two_proportion_z_test`."""
+    c = z_test_columns()
+    return arm_statistics(outcomes, spec.control, spec.treatment, "bounce").select(
+        F.col("n_a").alias("control_users"), F.col("n_b").alias("treatment_users"),
+        c["rate_a"].alias("control_bounce_rate"), c["rate_b"].alias("treatment_bounce_rate"),
+        c["lift"].alias("difference"), c["z_score"].alias("z_score"), c["p_value"].alias("p_value"))
+
+
+def revenue_welch_test(outcomes: DataFrame, alpha: float = 0.05,
+                       spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """Welch's t-test and interval for revenue per user, whose variance differs by arm.
+
+    An empty arm has no mean; an arm with fewer than two users gives no standard error, and
+    a standard error of 0 gives no test.
+    """
+    def arm(label: str, k: str) -> list[Column]:
+        y = F.when(F.col("variant") == F.lit(label), F.col("revenue"))
+        return [F.count_if(F.col("variant") == F.lit(label)).alias(f"n_{k}"), F.avg(y).alias(f"m_{k}"),
+                F.var_samp(y).alias(f"v_{k}")]
+
+    # The quantile of a t distribution needs its degrees of freedom: one row on the driver.
+    s = outcomes.agg(*arm(spec.control, "c"), *arm(spec.treatment, "t")).first()
+    lift = se = t = dof = p = low = high = None
+    if s.n_c and s.n_t:
+        lift = s.m_t - s.m_c
+    if min(s.n_c, s.n_t) >= 2:
+        c, b = s.v_c / s.n_c, s.v_t / s.n_t
+        se = (c + b) ** 0.5
+        if se > 0:
+            t, dof = lift / se, (c + b) ** 2 / (c ** 2 / (s.n_c - 1) + b ** 2 / (s.n_t - 1))
+            p = student_t_two_sided_p(outcomes.sparkSession, t, dof)
+            q = student_t_quantile(outcomes.sparkSession, 1 - alpha / 2, dof)
+            low, high = lift - q * se, lift + q * se
+    return outcomes.sparkSession.createDataFrame(
+        [(s.n_c, s.n_t, s.m_c, s.m_t, lift, se, t, dof, p, low, high)],
+        "control_users bigint, treatment_users bigint, control_mean double, treatment_mean double, lift double, "
+        "std_error double, t_statistic double, degrees_of_freedom double, p_value double, ci_low double, ci_high double")
+
+
 def ab_test_report(outcomes: DataFrame, alpha: float = 0.05,
                    spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
     """Per-variant summary rows, each carrying the z-test and the lift interval.
@@ -187,14 +228,17 @@ def daily_conversion_by_variant(outcomes: DataFrame) -> DataFrame:
             .select("exposure_day", "variant", "users", "conversions", "conversion_rate"))
 
 
+def session_devices(raw_sessions: DataFrame) -> DataFrame:
+    """Device per session, trimmed and lower-cased; the smallest where rows disagree."""
+    return (raw_sessions.select(F.col("session_id").alias("exposure_session_id"),
+                                F.lower(strip_ws("device_type")).alias("device"))
+                        .groupBy("exposure_session_id").agg(F.min("device").alias("device")))
+
+
 def conversion_by_device(outcomes: DataFrame, exposure: DataFrame,
                          raw_sessions: DataFrame) -> DataFrame:
-    """Conversion per variant and device of the exposure session (trimmed, lower-cased;
-    the smallest value when session rows disagree)."""
-    from clicklab.functions import strip_ws
-    dev = (raw_sessions.select(F.col("session_id").alias("exposure_session_id"),
-                               F.lower(strip_ws("device_type")).alias("device"))
-                       .groupBy("exposure_session_id").agg(F.min("device").alias("device")))
+    """Conversion per variant and device of the exposure session."""
+    dev = session_devices(raw_sessions)
     sess = exposure.select("user_id", "exposure_session_id")
     joined = (outcomes.select("user_id", "variant", "purchased")
                       .join(sess, "user_id", "left")
@@ -206,7 +250,6 @@ def conversion_by_device(outcomes: DataFrame, exposure: DataFrame,
 def conversion_by_country(outcomes: DataFrame, raw_users: DataFrame) -> DataFrame:
     """Conversion per variant and user country (trimmed, upper-cased; NULL when the
     user's rows give different countries)."""
-    from clicklab.functions import strip_ws
     ctry = (raw_users.select("user_id", F.upper(strip_ws("country")).alias("c"))
                      .groupBy("user_id")
                      .agg(F.min("c").alias("lo"), F.max("c").alias("hi"))
@@ -365,6 +408,30 @@ def sample_ratio_mismatch(exposure: DataFrame, registry: DataFrame,
                       chi2_sf(chi_col, F.lit(float(k - 1))).alias("p_value"))
 
 
+def srm_by_device(exposure: DataFrame, raw_sessions: DataFrame, registry: DataFrame,
+                  experiment_name: str = DEFAULT_EXPERIMENT_NAME) -> DataFrame:
+    """Chi-square test of exposed users against the planned split, for each device of the
+    exposure session (NULL is a group). A planned share of 0 leaves the test NULL."""
+    plan = registry.where(F.col("experiment_name") == F.lit(experiment_name)).first()
+    if plan is None:
+        raise ValueError(f"experiment {experiment_name!r} is not in the registry")
+    arms = list(zip(plan["variants"], plan["traffic_split"]))
+    counts = (exposure.where(F.col("variant").isin(*plan["variants"]))
+                      .join(session_devices(raw_sessions), "exposure_session_id", "left")
+                      .groupBy("device")
+                      .agg(F.count(F.lit(1)).alias("_all"),
+                           *[F.count_if(F.col("variant") == F.lit(v)).alias(f"_n{i}") for i, (v, _) in enumerate(arms)]))
+    chi = F.lit(0.0) if all(share for _, share in arms) else F.lit(None).cast("double")
+    for i, (_, share) in enumerate(arms):
+        expected = F.col("_all") * F.lit(float(share))
+        chi = chi + F.try_divide(F.pow(F.col(f"_n{i}") - expected, F.lit(2.0)), expected)
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(v).alias("variant"), F.lit(float(share)).alias("planned_share"), F.col(f"_n{i}").alias("observed"),
+                 (F.col("_all") * F.lit(float(share))).alias("expected")) for i, (v, share) in enumerate(arms)]))
+    return (counts.select("device", chi.alias("chi_square"), rows.alias("arm"))
+                  .select("device", "arm.*", "chi_square", chi2_sf("chi_square", len(arms) - 1).alias("p_value")))
+
+
 def category_revenue_by_variant(clean: DataFrame, exposure: DataFrame, products: DataFrame,
                                 spec: ExperimentSpec = ExperimentSpec(),
                                 hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklab.config import ExperimentSpec
 from clicklab.operators import activity as act
+from clicklab.operators import journeys
 from clicklab.plans import pipeline
 from clicklab.sources import read_table
 
@@ -77,3 +78,17 @@ def sessionize_events(spark: SparkSession, root: str, gap_minutes: int = 30,
     clean = pipeline.clean_events(spark, root, spec, materialize=True,
                                   columns=("user_id", "session_id", "event_ts"))
     return act.sessionize(clean, gap_minutes)
+
+
+def session_event_flow(spark: SparkSession, root: str,
+                       spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """Which event follows which within a session, per variant."""
+    return journeys.session_event_flow(pipeline.clean_events(spark, root, spec))
+
+
+def search_attributed_revenue(spark: SparkSession, root: str,
+                              spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """Purchases and revenue credited to the last search before them. The few rows it needs
+    are written once, since searches and purchases are counted apart."""
+    events = journeys.searches_and_purchases(pipeline.clean_events(spark, root, spec), spec)
+    return journeys.search_attributed_revenue(pipeline.snapshot(events, "searches_and_purchases"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklab.config import DEFAULT_EXPERIMENT_NAME, ExperimentSpec
 from clicklab.operators import experiments as ex
+from clicklab.operators import regression as rg
 from clicklab.plans import pipeline
 from clicklab.sources import read_table
 
@@ -28,6 +30,38 @@ def lift_confidence_interval(spark: SparkSession, root: str, alpha: float = 0.05
     return ex.lift_confidence_interval(pipeline.outcomes(spark, root, spec), alpha, spec)
 
 
+def guardrail_bounce_test(spark: SparkSession, root: str,
+                          spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """Two-sided test of the bounce rate, a guardrail, treatment against control."""
+    return ex.guardrail_bounce_test(pipeline.outcomes(spark, root, spec), spec)
+
+
+def revenue_welch_test(spark: SparkSession, root: str, alpha: float = 0.05,
+                       spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """Welch's t-test and interval for revenue per user."""
+    return ex.revenue_welch_test(pipeline.outcomes(spark, root, spec), alpha, spec)
+
+
+def decision_report(spark: SparkSession, warehouse, alpha: float = 0.05,
+                    spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """Lift, test, interval, adjusted odds ratio and whether to ship, in one row.
+
+    It reads nothing but the outcome mart that was published to ``warehouse`` (an error if
+    there is none), so events that arrive later count once the mart is published again.
+    """
+    outcomes = warehouse.read(spark, "user_outcomes")
+    fit = rg.fit_logit(outcomes, rg.default_features(spec.treatment))
+    odds = rg.odds_ratio(spark, fit, "is_treatment", alpha).first()
+    s = ex.arm_statistics(outcomes, spec.control, spec.treatment)
+    z, ci = ex.z_test_columns(), ex.interval_columns(alpha)
+    ship = (z["lift"] > 0) & (z["p_value"] < F.lit(0.05))
+    return s.select(F.col("n_a").alias("control_users"), F.col("n_b").alias("treatment_users"),
+                    z["rate_a"].alias("control_rate"), z["rate_b"].alias("treatment_rate"), z["lift"].alias("lift"),
+                    z["p_value"].alias("p_value"), ci["ci_low"].alias("ci_low"), ci["ci_high"].alias("ci_high"),
+                    F.lit(odds.odds_ratio).alias("odds_ratio"), F.lit(odds.p_value).alias("odds_ratio_p_value"),
+                    F.when(ship, "ship").otherwise("do not ship").alias("decision"))
+
+
 def ab_test_report(spark: SparkSession, root: str, alpha: float = 0.05,
                    spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
     """Per-variant summary with the z-test and the lift interval on every row."""
@@ -101,11 +135,22 @@ def sample_ratio_mismatch(spark: SparkSession, root: str,
                           experiment_name: str = DEFAULT_EXPERIMENT_NAME,
                           spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
     """Chi-square test of exposed users per arm against the planned traffic split."""
-    return ex.sample_ratio_mismatch(pipeline.exposure(spark, root, spec),
-                                    read_table(spark, root, "experiment_registry"),
+    # A user has one arm: it is attached once the users are distinct, so the rows of a heavy
+    # user do not meet in the join.
+    viewed = pipeline.clean_events(spark, root, spec).where(F.col("event_name") == spec.exposure_event)
+    exposed = viewed.select("user_id").distinct()
+    arms = pipeline.staged(spark, root, spec).assignments.select("user_id", "variant")
+    return ex.sample_ratio_mismatch(exposed.join(arms, "user_id"), read_table(spark, root, "experiment_registry"),
                                     experiment_name)
 
 
+def srm_by_device(spark: SparkSession, root: str, experiment_name: str = DEFAULT_EXPERIMENT_NAME,
+                  spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """The sample-ratio test for each device of the exposure session."""
+    return ex.srm_by_device(pipeline.exposure(spark, root, spec), read_table(spark, root, "web_sessions"),
+                            read_table(spark, root, "experiment_registry"), experiment_name)
+
+
 def assign_variants(spark: SparkSession, root: str,
                     experiment_name: str = DEFAULT_EXPERIMENT_NAME) -> DataFrame:
     """Hash every user into an arm of the named experiment."""

@@ -587,3 +587,40 @@ UNION ALL SELECT 'non_purchases_with_fields', (SELECT count(*) FROM ({NON_PURCHA
 
 EVENT_COUNTS_BY_DAY_SQL = "WITH " + CLEAN_EVENTS_CTE + """
 SELECT dt, event_name, count(*) AS events FROM clean_events GROUP BY dt, event_name"""
+
+# ---------------------------------------------------------------------------------
+# Within a session
+# ---------------------------------------------------------------------------------
+
+SESSION_EVENT_FLOW_SQL = "WITH " + CLEAN_EVENTS_CTE + f""",
+visits AS (
+  SELECT variant, user_id, session_id, event_ts, event_name, min({lenient_id('event_id')}) AS id
+  FROM clean_events GROUP BY ALL),
+steps AS (
+  SELECT variant, coalesce(lag(event_name) OVER visit, '(entry)') AS from_event, event_name AS to_event
+  FROM visits WINDOW visit AS (PARTITION BY user_id, session_id ORDER BY event_ts, id NULLS LAST, event_name)
+  UNION ALL
+  SELECT variant, event_name, '(exit)' FROM visits
+  QUALIFY row_number() OVER (PARTITION BY user_id, session_id
+                             ORDER BY event_ts DESC, id DESC NULLS FIRST, event_name DESC) = 1)
+SELECT variant, from_event, to_event, count(*) AS steps,
+       count(*) / sum(count(*)) OVER (PARTITION BY variant, from_event) AS share
+FROM steps GROUP BY variant, from_event, to_event"""
+
+SEARCH_ATTRIBUTED_REVENUE_SQL = "WITH " + CLEAN_EVENTS_CTE + f""",
+numbered AS (SELECT *, row_number() OVER () AS n FROM clean_events),
+searches AS (
+  SELECT user_id, session_id, event_ts,
+         nullif(lower({_f(_STRIP, "CASE WHEN json_valid(properties) AND json_type(properties, '$.query') = 'VARCHAR' THEN properties ->> '$.query' END")}), '') AS query
+  FROM clean_events WHERE event_name = 'search'),
+credited AS (
+  SELECT p.net_revenue, s.user_id IS NOT NULL AS searched, s.query
+  FROM numbered p LEFT JOIN searches s
+    ON s.user_id = p.user_id AND s.session_id = p.session_id AND s.event_ts <= p.event_ts
+  WHERE p.event_name = 'purchase'
+  QUALIFY row_number() OVER (PARTITION BY p.n ORDER BY s.event_ts DESC NULLS LAST, s.query NULLS LAST) = 1)
+SELECT searched, query, CAST(sum(searches) AS BIGINT) AS searches, CAST(sum(purchases) AS BIGINT) AS purchases,
+       coalesce(sum(revenue), 0.0) AS revenue
+FROM (SELECT true AS searched, query, 1 AS searches, 0 AS purchases, NULL AS revenue FROM searches
+      UNION ALL SELECT searched, query, 0, 1, net_revenue FROM credited) t
+GROUP BY searched, query"""

@@ -68,6 +68,15 @@ def write_by_day(df: DataFrame, root: str, *, day_col: str = "dt") -> None:
        .parquet(root))
 
 
+def _holds_parquet(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    files = fs.listFiles(p, True)
+    while files.hasNext():      # stops at the first one
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
 def load_clean_events(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """Read every day folder under ``root``; raise if there are no Parquet files at all."""
     reader = spark.read.option("pathGlobFilter", "*.parquet")
@@ -77,7 +86,7 @@ def load_clean_events(spark: SparkSession, root: str, schema: StructType | None
         df = reader.parquet(root)
     except AnalysisException as exc:
         raise FileNotFoundError(f"no clean event files under {root}") from exc
-    if not df.inputFiles():
+    if not _holds_parquet(spark, root):
         raise FileNotFoundError(f"no clean event files under {root}")
     return df
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklab.config import ExperimentSpec
+from clicklab.functions import student_t_quantile, student_t_two_sided_p
 from clicklab.operators import experiments as ex
 from clicklab.operators import regression as rg
 from clicklab.plans import pipeline
@@ -144,3 +145,44 @@ def test_assign_variants_follows_the_split(spark):
     import hashlib
     h = int(hashlib.md5(b"exp:1").hexdigest()[:8], 16) / 2 ** 32
     assert row.bucket == pytest.approx(h)
+
+
+def test_welch_test_matches_tabled_values(spark):
+    rows = [("control", v) for v in (1.0, 2.0, 3.0, 4.0, 5.0)] + [("treatment", v) for v in (2.0, 4.0, 6.0, 8.0, 10.0)]
+    df = spark.createDataFrame(rows + [(None, 99.0)], "variant string, revenue double")
+    r = ex.revenue_welch_test(df).first()
+    assert (r.control_users, r.treatment_mean, r.lift) == (5, 6.0, 3.0)
+    assert r.std_error == pytest.approx(math.sqrt(2.5)) and r.t_statistic == pytest.approx(3 / math.sqrt(2.5))
+    assert r.degrees_of_freedom == pytest.approx(6.25 / (0.25 / 4 + 4 / 4))
+    assert r.p_value == pytest.approx(0.10753, abs=1e-4)
+    assert r.ci_high - r.lift == pytest.approx(r.lift - r.ci_low)
+    # With one degree of freedom the distribution is Cauchy's, which has a closed form.
+    assert student_t_two_sided_p(spark, 1.0, 1.0) == pytest.approx(0.5)
+    assert student_t_quantile(spark, 0.975, 1.0) == pytest.approx(math.tan(math.pi * 0.475))
+    lone = ex.revenue_welch_test(df.where("variant = 'control' or revenue = 2")).first()
+    assert lone.lift == -1.0 and lone.std_error is None and lone.p_value is None
+    empty = ex.revenue_welch_test(df.where("variant = 'control'")).first()
+    assert empty.treatment_users == 0 and empty.treatment_mean is None and empty.lift is None
+    flat = ex.revenue_welch_test(df.withColumn("revenue", F.lit(1.0))).first()
+    assert flat.std_error == 0.0 and flat.t_statistic is None and flat.ci_low is None
+
+
+def test_bounce_guardrail_is_the_pooled_z_test(spark):
+    df = _arms(spark, 100, 10, 100, 20).withColumn("bounce", F.col("purchased"))
+    r, z = ex.guardrail_bounce_test(df).first(), ex.two_proportion_z_test(df).first()
+    assert r.difference == pytest.approx(0.1) and r.treatment_bounce_rate == pytest.approx(0.2)
+    assert (r.z_score, r.p_value) == (z.z_score, z.p_value)
+
+
+def test_sample_ratio_by_device(spark):
+    exposure = spark.createDataFrame([("control", 1)] * 30 + [("treatment", 1)] * 10 + [("treatment", 9)] * 4
+                                     + [("other", 2)], "variant string, exposure_session_id bigint")
+    sessions = spark.createDataFrame([(1, " Mobile "), (1, "tablet"), (2, "desktop")], "session_id bigint, device_type string")
+    registry = spark.createDataFrame([("exp", ["control", "treatment"], [0.5, 0.5]), ("none", ["control", "treatment"], [1.0, 0.0])],
+                                     "experiment_name string, variants array<string>, traffic_split array<double>")
+    rows = {(r.device, r.variant): r for r in ex.srm_by_device(exposure, sessions, registry, "exp").collect()}
+    assert set(rows) == {("mobile", "control"), ("mobile", "treatment"), (None, "control"), (None, "treatment")}
+    assert rows["mobile", "control"].chi_square == pytest.approx(10.0)
+    assert rows["mobile", "control"].p_value == pytest.approx(math.erfc(math.sqrt(5.0)))
+    assert rows[None, "control"].observed == 0 and rows[None, "control"].expected == 2.0
+    assert all(r.p_value is None for r in ex.srm_by_device(exposure, sessions, registry, "none").collect())
