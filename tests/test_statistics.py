@@ -186,3 +186,13 @@ def test_sample_ratio_by_device(spark):
     assert rows["mobile", "control"].p_value == pytest.approx(math.erfc(math.sqrt(5.0)))
     assert rows[None, "control"].observed == 0 and rows[None, "control"].expected == 2.0
     assert all(r.p_value is None for r in ex.srm_by_device(exposure, sessions, registry, "none").collect())
+
+
+def test_a_failed_job_is_not_reported_as_separation(spark, monkeypatch):
+    def lost(self, design):
+        raise RuntimeError("Job aborted due to stage failure: ExecutorLostFailure")
+
+    monkeypatch.setattr(rg.GeneralizedLinearRegression, "fit", lost)
+    with pytest.raises(RuntimeError, match="ExecutorLost") as caught:
+        rg.fit_logit(_arms(spark, 20, 5, 20, 9))
+    assert not isinstance(caught.value, rg.LogitFitError)
