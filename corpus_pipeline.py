@@ -31,10 +31,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the lines that earlier ones (nearly) repeat. A document that would
-    lose over half of its text is a copy rather than a text with stock lines: it stays
-    whole, so that the next stage finds the copies."""
-    return drop_repeated_lines(docs, most=0.5).withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
+    """Documents without the lines that earlier ones (nearly) repeat; those that lose all
+    their text go."""
+    return (drop_repeated_lines(docs).where((F.col("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
+            .withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
