@@ -120,7 +120,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                      .groupBy("id", "th").agg(F.sort_array(F.collect_list("pos")).alias("places"),
                                               F.sum("chars").alias("chars")), "dropped")
     columns = [c for c in docs.columns if c not in ("dropped_lines", "dropped_chars")]
-    own = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("doc"),
+    own = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns if c != text_col)).alias("doc"),
                       F.col(id_col).alias("own_id"), F.xxhash64(text).alias("own_th"), text.alias("own_text"))
     found = own.join(_if_small(dropped, F.size("places") + 3), F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_th") == F.col("th"))
                      & (F.col("chars") <= F.char_length("own_text") * F.lit(float(most))), "left")

@@ -32,16 +32,36 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the lines that earlier ones (nearly) repeat; those that lose all
-    their text go."""
-    return (drop_repeated_lines(docs).where((F.col("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
-            .withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS))
+    their text go. ``whole_text`` is the text before, where lines were dropped: a copy loses
+    other lines than its original, so the next stage can only tell it by its whole text."""
+    dropped = F.col("dropped_lines") > 0
+    return (drop_repeated_lines(docs.withColumn("whole_text", F.col("text")))
+            .where(~dropped | F.col("text").rlike(r"\S"))
+            .withColumn("n_chars", F.char_length("text").cast("long"))
+            .select(*COLUMNS, F.when(dropped, F.col("whole_text")).alias("whole_text")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group of documents linked by 80 percent of their five-word shingles, the one
-    with the smallest id; documents without words are no group."""
-    kept = near_duplicates(docs, width=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    with the smallest id; documents without words are no group.
+
+    Groups are found among the whole texts first, then among what the dropped lines left of
+    the remaining documents.
+    """
+    scratch = Scratch(spark, "keep_one_of_near_duplicates")
+    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    whole_key = F.when(F.col("whole_text").isNull(), F.col("key")).otherwise(F.xxhash64("key", "whole_text"))
+    texts = docs.select("key", "text").unionByName(
+        docs.where("whole_text is not null").select(whole_key.alias("key"), F.col("whole_text").alias("text")))
+    groups = scratch.keep(near_duplicates(texts, id_col="key", width=5, percent=80)
+                          .groupBy("key").agg(F.min("component_id").alias("left_group")), "groups")
+    kept = (docs.select("doc_id", "key", whole_key.alias("whole_key")).distinct()
+                .join(groups, "key")
+                .join(groups.toDF("whole_key", "whole_group"), "whole_key")
+                .groupBy("whole_group").agg(F.min(F.struct("doc_id", "key", "left_group")).alias("d"))
+                .groupBy("d.left_group").agg(F.min(F.struct("d.doc_id", "d.key")).alias("d"))
+                .select("d.key"))
+    return docs.join(kept, "key", "left_semi").select(*COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
