@@ -43,10 +43,10 @@ def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group of documents linked by 80 percent of their five-word shingles, the one
-    with the smallest id; documents without words are no group.
+    with the smallest id, a null id first; documents without words are no group.
 
     Groups are found among the whole texts first, then among what the dropped lines left of
-    the remaining documents.
+    the remaining documents. Rows that repeat both id and text are one document.
     """
     scratch = Scratch(spark, "keep_one_of_near_duplicates")
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
@@ -61,7 +61,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
                 .groupBy("whole_group").agg(F.min(F.struct("doc_id", "key", "left_group")).alias("d"))
                 .groupBy("d.left_group").agg(F.min(F.struct("d.doc_id", "d.key")).alias("d"))
                 .select("d.key"))
-    return docs.join(kept, "key", "left_semi").select(*COLUMNS)
+    return docs.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

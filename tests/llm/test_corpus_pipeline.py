@@ -37,3 +37,9 @@ def test_what_is_left_of_two_documents_is_compared_too(spark, words):
     texts = [(1, stock[0]), (2, stock[1]), (3, stock[0] + "\n" + " ".join(body)),
              (4, stock[1] + "\n" + " ".join(body[:-1] + words(4, 6)))]
     assert [i for i, _ in after_dedup(spark, texts)] == [1, 2, 3]
+
+
+def test_null_and_repeated_ids(spark, words):
+    a, b, c = (" ".join(words(12, k)) for k in range(3))
+    texts = [(None, a), (None, b), (1, c), (1, c), (1, "another"), (2, None)]
+    assert after_dedup(spark, texts) == sorted([(None, a), (None, b), (1, c), (1, "another"), (2, None)], key=repr)
