@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from clicklab.sources.scratch import Scratch
 
 MIN_CHARS = 20
+# Characters of a line for each edit by which a repeat of it may differ; see _edits.
+CHARS_PER_EDIT = 20
 # Lines that share a segment are compared in pairs up to this number; see _crowded_pairs.
 CROWD = 20
 
@@ -23,32 +25,54 @@ def _if_small(df: DataFrame, numbers: Column) -> DataFrame:
     return F.broadcast(df) if (df.agg(F.sum(numbers)).first()[0] or 0) <= SMALL else df
 
 
-def _segments(line: Column) -> Column:
-    """Hashes under which two lines meet if one edit turns one into the other.
+def _edits(length: Column, per_edit: int) -> Column:
+    """Edits by which a line may differ from a shorter or equally long one: one for every
+    ``per_edit`` characters, and from four on with the square root of the length, as a
+    changed word or number doesn't grow with its line. At least one."""
+    root = F.floor(F.sqrt(length * 4 / F.lit(per_edit)))
+    return F.greatest(F.lit(1), F.least(F.floor(length / F.lit(per_edit)), root)).cast("int")
 
-    One edit leaves one of two halves as it is. A line is filed under its length and
-    each half, and looks up the halves of lines that are one character shorter, whose
-    second half may be shifted by one.
-    """
-    n = F.char_length(line)
-    short = n - 1
-
-    def half(length: Column, number: int, text: Column) -> Column:
-        return F.xxhash64(F.lit(number), length, text)
 
-    def upto(end: Column) -> Column:
-        return F.substring(line, F.lit(1), end)
+def _filed(places: DataFrame, min_chars: int, per_edit: int) -> DataFrame:
+    """(h1, key) of each line: hashes under which two lines meet if the edits allowed turn
+    one into the other.
 
-    def after(start: Column) -> Column:
-        return F.substring(line, start + 1, n)
-
-    middle, earlier = F.floor(n / 2).cast("int"), F.floor(short / 2).cast("int")
-    return F.array(half(n, 1, upto(middle)), half(n, 2, after(middle)),
-                   half(short, 1, upto(earlier)), half(short, 2, after(earlier + 1)))
+    Of k + 1 segments, k edits leave one as it is. Half of the segments are counted from
+    the line's start, the others from its end, so that one of them is left whole and has
+    moved by no more places than there are segments before it on its side. All lines with
+    the same k have segments of one length; a line that a longer one with k + 1 can reach
+    is filed under k + 1 too. The lowest bit of a key tells whether k is one.
+    """
+    def shortest(k: Column) -> Column:
+        return F.greatest(F.lit(min_chars), F.when(k > 1, F.greatest(k * per_edit, F.ceil(k * k * per_edit / 4)))).cast("int")
+
+    n, k, m, i, size = (F.col(c) for c in ("n", "k", "m", "i", "size"))
+    own = _edits(n, per_edit)
+    left, right = F.floor(k / 2 + 1).cast("int"), F.floor((k + 1) / 2).cast("int")
+    # Segment i has 2 i + 1 places, so the places up to it number i * i. Those counted from
+    # the line's end have negative numbers.
+    place = F.when(m < 0, -m - 1).otherwise(m)
+    moved = place - i * i - i
+    start = F.when(m < 0, n - (i + 1) * size).otherwise(i * size) + moved
+    text = F.substring(F.col("line"), start + 1, size)
+    return (places.select("h1", "line", F.char_length("line").alias("n"))
+                  .select("*", F.explode(F.when(shortest(own + 1) - n <= own + 1, F.array(own, own + 1))
+                                          .otherwise(F.array(own))).alias("k"))
+                  .select("*", F.floor(shortest(k) / (k + 1)).cast("int").alias("size"),
+                          F.explode(F.sequence(-right * right, left * left - 1)).alias("m"))
+                  .withColumn("i", F.floor(F.sqrt(place)).cast("int"))
+                  .select("h1", F.shiftleft(F.xxhash64(m < 0, k, i, text), 1).bitwiseOR((k == 1).cast("long")).alias("key")))
+
+
+def _alike(line: Column) -> Column:
+    """64 bits, of which one edit changes four at most: for each group of character pairs,
+    whether the line has an odd number of them."""
+    return F.aggregate(F.sequence(F.lit(1), F.char_length(line) - 1), F.lit(0).cast("long"), lambda bits, at: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(F.substring(line, at, F.lit(2))), F.lit(64)).cast("int"))))
 
 
 def _crowded_pairs(lines: DataFrame) -> DataFrame:
-    """Candidate pairs among lines of which very many share a segment.
+    """Candidate pairs at one edit among lines of which very many share a segment.
 
     Every line is filed under what is left of it without one character. Lines of equal
     length that then agree at the same place are all one edit apart, so each is paired
@@ -68,33 +92,38 @@ def _crowded_pairs(lines: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_chars: int = MIN_CHARS, most: float = 1.0) -> DataFrame:
+                        min_chars: int = MIN_CHARS, most: float = 1.0,
+                        chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
     """``docs`` with repeated lines taken out of the text, and two more columns:
     ``dropped_lines`` and ``dropped_chars`` (of the dropped lines, without line ends).
 
     In the order of ids and places, a line is dropped when an earlier one equals it or
-    is one edit (a character put in, taken out or replaced) away, whether that one stays
-    or not. Lines end at "\\n"; those with fewer than ``min_chars`` characters, such as
+    is few edits (characters put in, taken out or replaced) away, whether that one stays
+    or not. The longer line's length gives their number: one for every ``chars_per_edit``
+    characters, and fewer in long lines (by default 1 from 20 characters on, 3 from 60, 6
+    from 180, 10 from 500). Lines end at "\\n"; those with fewer than ``min_chars`` characters, such as
     blank lines and brackets, always stay. A null text stays null and a null id comes
     first. Rows that repeat both id and text are one document. A text that would lose more
     than the share ``most`` of its characters is left whole. Columns named as the new
     ones are replaced; all others pass through.
 
-    Equal lines are grouped by a 128-bit hash. Only lines that share a half with a
+    Equal lines are grouped by a 128-bit hash. Only lines that share a segment with a
     different line are compared as texts, by Spark's edit distance with a threshold.
     """
     scratch = Scratch(docs.sparkSession, "drop_repeated_lines")
-    text, near = F.col(text_col), F.levenshtein(F.col("a.line"), F.col("b.line"), 1)
+    text, a, b = F.col(text_col), F.col("a.line"), F.col("b.line")
+    near = F.call_function("levenshtein", a, b, _edits(F.greatest(F.char_length(a), F.char_length(b)), chars_per_edit)) >= 0
     places = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("th"), F.posexplode(F.split(text, "\n", -1)))
                   .toDF("id", "th", "pos", "line").where(F.char_length("line") >= min_chars)
                   .withColumn("h1", F.xxhash64("line")).withColumn("h2", F.xxhash64(F.lit(2), F.col("line"))))
     lines = scratch.keep(places.groupBy("h1", "h2").agg(F.min(F.struct("id", "th", "pos")).alias("first"),
                                                         F.count(F.lit(1)).alias("n")), "lines")
 
-    filed = places.select("h1", F.explode(_segments(F.col("line"))).alias("key"))
+    filed = _filed(places, min_chars, chars_per_edit)
     shared = (filed.groupBy("key").agg(F.min("h1").alias("lo"), F.max("h1").alias("hi"))
                    .where("lo != hi").select("key"))
-    met = scratch.keep(filed.join(shared, "key").distinct(), "met")
+    shared = scratch.keep(shared, "shared")
+    met = scratch.keep(filed.join(_if_small(shared, F.lit(1)), "key").distinct(), "met")
     sizes = met.groupBy("key").count()
     few_lines = scratch.keep(met.select("h1").distinct(), "few_lines")
     suspects = scratch.keep(
@@ -103,11 +132,22 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     few = met.join(sizes.where(F.col("count") <= CROWD), "key").select("key", "h1")
     pairs = (few.select("key", F.col("h1").alias("a")).join(few.select("key", F.col("h1").alias("b")), "key")
                 .where("a < b").select("a", "b"))
-    crowd = met.join(sizes.where(F.col("count") > CROWD), "key").select("h1").distinct()
-    pairs = pairs.unionByName(_crowded_pairs(suspects.join(crowd, "h1", "left_semi"))).distinct()
+    crowd = scratch.keep(met.join(sizes.where(F.col("count") > CROWD), "key").select("key", "h1"), "crowd")
+    one_edit = F.col("key").bitwiseAND(F.lit(1)) == 1
+    pairs = pairs.unionByName(_crowded_pairs(suspects.join(crowd.where(one_edit).select("h1").distinct(), "h1", "left_semi")))
+    # With more edits all pairs of a crowd count, but few of them are enough alike to be read.
+    marks = scratch.keep(suspects.join(crowd.where(~one_edit).select("h1").distinct(), "h1", "left_semi")
+                                 .select("h1", F.char_length("line").alias("n"), _alike(F.col("line")).alias("bits")), "marks")
+    crowd = crowd.where(~one_edit).join(marks, "h1")
+    edits = _edits(F.greatest("a.n", "b.n"), chars_per_edit)
+    pairs = pairs.unionByName(
+        crowd.alias("a").join(crowd.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.h1") < F.col("b.h1"))
+                              & (F.abs(F.col("a.n") - F.col("b.n")) <= edits)
+                              & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= edits * 4))
+             .select(F.col("a.h1").alias("a"), F.col("b.h1").alias("b"))).distinct()
     later = (pairs.join(suspects.select(F.col("h1").alias("a"), F.struct("h1", "h2", "line", "first").alias("x")), "a")
                   .join(suspects.select(F.col("h1").alias("b"), F.struct("h1", "h2", "line", "first").alias("y")), "b")
-                  .select(F.col("x").alias("a"), F.col("y").alias("b")).where((near >= 0) & (near <= 1))
+                  .select(F.col("x").alias("a"), F.col("y").alias("b")).where(near)
                   .select(F.greatest(F.struct("a.first", "a.h1", "a.h2"), F.struct("b.first", "b.h1", "b.h2")).alias("l"))
                   .select("l.h1", "l.h2").distinct().withColumn("near", F.lit(True)))
     marked = scratch.keep(lines.join(later, ["h1", "h2"], "left")

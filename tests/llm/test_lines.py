@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -12,12 +13,21 @@ from clicklab.llm.lines import drop_repeated_lines
 SCHEMA = "doc_id long, text string, pos int, line string, dropped_lines string"
 
 
-def one_edit(a: str, b: str) -> bool:
-    if abs(len(a) - len(b)) > 1:
+def near(a: str, b: str) -> bool:
+    """Whether the edit distance is within what the longer line's length allows."""
+    n = max(len(a), len(b))
+    k = max(1, min(n // 20, math.isqrt(n // 5)))
+    if abs(len(a) - len(b)) > k:
         return False
-    a, b = sorted((a, b), key=len)
-    k = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a[k + 1:] == b[k + 1:] if len(a) == len(b) else a[k:] == b[k + 1:]
+    row = {j: j for j in range(k + 1)}
+    for i, x in enumerate(a, 1):
+        new = {}
+        for j in range(max(0, i - k), min(len(b), i + k) + 1):
+            new[j] = i if j == 0 else min(row.get(j, n) + 1, new.get(j - 1, n) + 1, row.get(j - 1, n) + (x != b[j - 1]))
+        row = new
+        if min(row.values()) > k:
+            return False
+    return row[len(b)] <= k
 
 
 def brute_force(rows):
@@ -25,7 +35,7 @@ def brute_force(rows):
     for i, text in rows:
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < lines.MIN_CHARS or not any(one_edit(line, s) for s in seen):
+            if len(line) < lines.MIN_CHARS or not any(near(line, s) for s in seen):
                 kept.append(line)
             if len(line) >= lines.MIN_CHARS:
                 seen.append(line)
@@ -38,11 +48,11 @@ def brute_force(rows):
 def test_equals_a_comparison_of_all_lines(spark, words, monkeypatch, crowd):
     monkeypatch.setattr(lines, "CROWD", crowd)
     rng = random.Random(4)
-    pool = [" ".join(words(rng.randint(4, 12), k)) for k in range(40)] + ["}", "", "short line", "ä" * 25]
+    pool = [" ".join(words(rng.randint(4, 40), k)) for k in range(40)] + ["}", "", "short line", "ä" * 25]
     pool += [f"the common start of very many lines {k:04d}" for k in range(60)]
 
     def edited(line: str) -> str:
-        for _ in range(rng.choice([0, 0, 0, 1, 1, 2])):
+        for _ in range(rng.choice([0, 0, 0, 1, 1, 2, 3, 4, 6, 8])):
             at = rng.randrange(len(line) + 1)
             line = line[:at] + rng.choice(["", "x", "é"]) + line[at + rng.randint(0, 1):]
         return line
@@ -55,6 +65,14 @@ def test_equals_a_comparison_of_all_lines(spark, words, monkeypatch, crowd):
     assert sorted((r.doc_id, r.text, r.dropped_lines) for r in got.collect()) == brute_force(rows)
 
 
+def test_a_changed_word_or_number_is_a_repeat(spark, words):
+    text = words(30, 1)
+    first, word, number = (" ".join(text[:9] + [w] + text[9:]) for w in ("2017 house", "2017 mouth", "2039 house"))
+    other = " ".join(text[:5] + words(8, 2) + text[13:])
+    docs = spark.createDataFrame([(k, t, 1, "x", "y") for k, t in enumerate((first, word, number, other))], SCHEMA)
+    assert [r.text for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == [first, "", "", other]
+
+
 def test_odd_tables(spark):
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
     line = "a line that is long enough"
