@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from clicklab.llm.exact import exact_duplicates
 from clicklab.llm.lines import drop_repeated_lines
 from clicklab.llm.mixing import mix_sources
+from clicklab.llm.periodic import strongest_run, with_periodic_runs
 from clicklab.llm.pieces import with_pieces, with_text
 from clicklab.llm.quality import fit_quality, with_quality
 from clicklab.llm.set_join import near_duplicates
 from clicklab.llm.shards import balanced_shards
+from clicklab.llm.token_counts import with_token_count
 from clicklab.llm.token_files import read_token_index, write_token_files
 from clicklab.llm.vectors import near_duplicate_vectors
 from clicklab.llm.warc import read_captures, write_warc
@@ -21,6 +23,7 @@ from clicklab.sources.scratch import work_dir
 from clicklab.sources.tables import read_table
 
 END_ID = 2
+CONTEXT_TOKENS = 4096                # what a model reads at once
 
 
 def tokenizer_file(name: str) -> str:
@@ -92,3 +95,24 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents with equal texts; the one with the largest id stays."""
     return exact_duplicates(read_table(spark, root, "documents"))
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs its words have, the strongest of them, and
+    digests of all runs (a line each) and of the text without the repetitions."""
+    lines = F.array_join(F.transform("runs", lambda run: F.concat(
+        F.concat_ws(",", *(run[k].cast("string") for k in ("start", "length", "period"))), F.lit("\n"))), "")
+    return (with_periodic_runs(docs.select("doc_id", "text"))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), strongest_run("runs").alias("run"),
+                    F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "run.start", "run.length", "run.period",
+                    F.expr("1000 * run.length div run.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The number of SentencePiece tokens of every document, and whether they are more than
+    a model reads at once."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return with_token_count(docs, tokenizer_file("piece_bpe_32k.model")).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
