@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklab.llm.alignment import align_tokens
 from clicklab.llm.exact import exact_duplicates
 from clicklab.llm.lines import drop_repeated_lines
 from clicklab.llm.mixing import mix_sources
@@ -116,3 +117,11 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     return with_token_count(docs, tokenizer_file("piece_bpe_32k.model")).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def document_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return align_tokens(
+        read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"),
+        groups_as=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"), "n_group_links")
