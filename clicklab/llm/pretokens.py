@@ -42,17 +42,17 @@ def _cut(texts: pa.LargeStringArray) -> PreTokens:
     return PreTokens(parts.dictionary.to_pylist(), parts.indices.to_numpy(), np.searchsorted(cuts, ends))
 
 
-def pre_tokens(texts: pa.Array) -> Iterator[PreTokens]:
-    """Cut every text, with a space put before it, some texts at a time. Parts then begin
+def pre_tokens(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[PreTokens]:
+    """Cut every text, with a space put before it, about
+    ``slice_bytes`` of text at a time. Parts then begin
     with a space or a line end. Null and empty texts have none.
 
     Tokenizers whose tokens have white space at their start only give the parts the same
     tokens alone as within the text.
     """
-    texts = pc.cast(texts, pa.large_string()).fill_null("")
-    upto = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    upto = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
     lo = 0
     while lo < len(texts):
-        hi = max(lo + 1, int(np.searchsorted(upto, (upto[lo - 1] if lo else 0) + SLICE_BYTES, "right")))
-        yield _cut(texts[lo:hi])
+        hi = max(lo + 1, int(np.searchsorted(upto, (upto[lo - 1] if lo else 0) + slice_bytes, "right")))
+        yield _cut(pc.cast(texts[lo:hi], pa.large_string()).fill_null(""))
         lo = hi

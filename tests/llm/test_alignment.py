@@ -7,7 +7,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -55,10 +54,10 @@ def brute_force(texts: list[str | None]) -> list[tuple]:
 def test_blocks_have_the_same_links(monkeypatch):
     with open(A_FILE, "rb") as a, open(B_FILE, "rb") as b:
         pair = TokenPair(a.read(), b.read())
-    (lists,) = pair.encode(pa.array(ODD * 3))
-    whole = Alignment(pair, *lists)
+    *ids, _ = pair.encode([" " + t for t in ODD if t] * 3)
+    whole = Alignment(pair, *ids)
     monkeypatch.setattr(alignment, "BLOCK_BYTES", 7)
-    parts = Alignment(pair, *lists)
+    parts = Alignment(pair, *ids)
     assert all((getattr(whole, k) == getattr(parts, k)).all() for k in ("rows", "columns", "group_links"))
 
 
