@@ -65,7 +65,8 @@ def decode_properties(c, schema: str) -> Column:
     Invalid JSON gives NULL, and a field whose JSON value does not fit its declared
     type (a quoted number, a fraction for an integer, an out-of-range value) is NULL.
     """
-    # The reader stops after the first value; within an array, what follows counts too.
-    read = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), f"array<struct<{schema}>>",
+    # The reader stops after the first value. Within an array before another value, what
+    # follows counts too, also a bracket that would end the array early.
+    read = F.from_json(F.concat(F.lit("["), _col(c), F.lit(",{}]")), f"array<struct<{schema}>>",
                        {"allowSingleQuotes": "false"})
-    return F.when(F.size(read) == 1, read[0])
+    return F.when(F.size(read) == 2, read[0])

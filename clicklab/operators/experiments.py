@@ -7,7 +7,7 @@ data ever reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklab.config import DEFAULT_EXPERIMENT_NAME, ExperimentSpec
@@ -346,6 +346,15 @@ def hash_bucket(name: Column | str, user_id: Column | str) -> Column:
             / F.lit(float(2 ** 32)))
 
 
+def variant_of_bucket(bucket: str) -> Column:
+    """The first of ``variants`` whose cumulative share of ``traffic_split`` exceeds the
+    bucket; the last one if none does."""
+    cum = F.transform(F.col("traffic_split"), lambda x, i: F.aggregate(
+        F.slice(F.col("traffic_split"), 1, i + 1), F.lit(0.0), lambda a, b: a + b))
+    pos = F.array_position(F.transform(cum, lambda c: c > F.col(bucket)), True)
+    return F.element_at(F.col("variants"), F.when(pos > 0, pos).otherwise(F.size("variants")).cast("int"))
+
+
 def assign_variants(users: DataFrame, registry: DataFrame,
                     experiment_name: str = DEFAULT_EXPERIMENT_NAME) -> DataFrame:
     """One arm per distinct user by hashing, following the registry's traffic split.
@@ -357,15 +366,10 @@ def assign_variants(users: DataFrame, registry: DataFrame,
     reg = F.broadcast(registry.where(F.col("experiment_name") == F.lit(experiment_name))
                       .select("experiment_name", "variants", "traffic_split"))
     ids = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    cum = F.transform(F.col("traffic_split"), lambda x, i: F.aggregate(
-        F.slice(F.col("traffic_split"), 1, i + 1), F.lit(0.0), lambda a, b: a + b))
-    pos = F.array_position(F.transform(cum, lambda c: c > F.col("bucket")), True)
     return (ids.withColumn("experiment_name", F.lit(experiment_name))
                .join(reg, "experiment_name", "inner")
                .withColumn("bucket", hash_bucket(F.col("experiment_name"), "user_id"))
-               .withColumn("variant", F.element_at(
-                   F.col("variants"),
-                   F.when(pos > 0, pos).otherwise(F.size("variants")).cast("int")))
+               .withColumn("variant", variant_of_bucket("bucket"))
                .select("experiment_name", "user_id", "bucket", "variant"))
 
 
@@ -383,8 +387,9 @@ def aa_test(outcomes: DataFrame, salt: str = "aa") -> DataFrame:
 
 def sample_ratio_mismatch(exposure: DataFrame, registry: DataFrame,
                           experiment_name: str = DEFAULT_EXPERIMENT_NAME) -> DataFrame:
-    """Chi-square test of exposed users per arm against the planned split. An arm with a
-    planned share of 0 is listed and left out of the test."""
+    """Chi-square test of exposed users per arm against the planned split. Users of an arm
+    with a planned share of 0 count in the total; the arm itself adds nothing to the sum, as
+    none are expected there."""
     reg = (registry.where(F.col("experiment_name") == F.lit(experiment_name))
                    .select(F.posexplode(F.arrays_zip("variants", "traffic_split")).alias("i", "z"))
                    .select("i", F.col("z.variants").alias("variant"),
@@ -393,8 +398,7 @@ def sample_ratio_mismatch(exposure: DataFrame, registry: DataFrame,
     per = (F.broadcast(reg).join(counts, "variant", "left")
            .withColumn("observed", F.coalesce("observed", F.lit(0)).cast("bigint"))).cache()
     # One row per registry arm: the totals are read on the driver as one row.
-    tot = per.agg(F.sum(F.when(F.col("planned_share") > 0, F.col("observed"))).alias("total"),
-                  F.count_if(F.col("planned_share") > 0).alias("k")).first()
+    tot = per.agg(F.sum("observed").alias("total"), F.count(F.lit(1)).alias("k")).first()
     total, k = int(tot["total"] or 0), int(tot["k"])
     per = per.withColumn("expected", F.lit(float(total)) * F.col("planned_share"))
     chi = None
@@ -492,3 +496,136 @@ def approx_session_duration_quantiles(sessions: DataFrame, staged_assignments: D
                  .join(arms, "user_id", "inner"))
     return approx_quantiles(s, "variant", "session_duration_seconds", "sessions",
                             "duration_seconds")
+
+
+def experiment_exposures(clean: DataFrame, registry: DataFrame) -> DataFrame:
+    """(experiment_name, user_id, exposure_ts): each user's first event that makes them
+    eligible within each experiment's run, ``[start_ts, end_ts)`` or open-ended.
+
+    Every event meets all experiments in one pass. The registry is broadcast: it has a row
+    for each experiment, which people write.
+    """
+    runs = F.broadcast(registry.select("experiment_name", "start_ts", "end_ts", F.col("eligibility_event").alias("event_name")))
+    running = (F.col("event_ts") >= F.col("start_ts")) & (F.col("end_ts").isNull() | (F.col("event_ts") < F.col("end_ts")))
+    return (clean.join(runs, "event_name").where(running)
+                 .groupBy("experiment_name", "user_id").agg(F.min("event_ts").alias("exposure_ts")))
+
+
+def experiment_arms(exposures: DataFrame, assignments: DataFrame, users: DataFrame, registry: DataFrame) -> DataFrame:
+    """``exposures`` with each user's ``variant`` in that experiment; users without one go.
+
+    An experiment that the assignment log names takes its arms from there: per user the
+    earliest row, then the smallest variant. The others hash every known user into an arm.
+    ``assignments`` are typed rows, not yet reduced to one for each user.
+    """
+    logged = F.broadcast(assignments.select("experiment_name").distinct().join(registry.select("experiment_name"), "experiment_name", "left_semi"))
+    order = [c for name in ("assignment_ts", "variant") for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+    arms = (assignments.where(F.col("user_id").isNotNull()).groupBy("experiment_name", "user_id")
+                       .agg(F.min(F.struct(*order)).alias("_first")).select("experiment_name", "user_id", "_first.variant"))
+    known = exposures.join(logged, "experiment_name", "left_anti").join(users.select("user_id").distinct(), "user_id", "left_semi")
+    hashed = (known.join(F.broadcast(registry.select("experiment_name", "variants", "traffic_split")), "experiment_name")
+                   .withColumn("_bucket", hash_bucket(F.col("experiment_name"), "user_id"))
+                   .select(*exposures.columns, variant_of_bucket("_bucket").alias("variant")))
+    return (exposures.join(arms, ["experiment_name", "user_id"]).select(*exposures.columns, "variant")
+                     .unionByName(hashed))
+
+
+def readout_all_experiments(exposed: DataFrame, clean: DataFrame, registry: DataFrame,
+                            spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """Users, purchasers and conversion of every variant of every experiment, each tested
+    against the experiment's first variant. ``exposed`` comes from :func:`experiment_arms`.
+
+    Purchases are looked up for each exposure, so a user in several experiments counts in
+    each, and events never multiply.
+    """
+    bought = clean.where(F.col("event_name") == F.lit(spec.purchase_event)).select(
+        F.col("user_id").alias("_buyer"), F.col("event_ts").alias("_bought"))
+    in_window = ((F.col("user_id") == F.col("_buyer")) & (F.col("_bought") >= F.col("exposure_ts"))
+                 & (F.col("_bought") < add_days("exposure_ts", spec.window_days)))
+    arm = ["experiment_name", "variant"]
+    counts = (exposed.select(*arm, F.lit(1).alias("_user"), F.lit(0).alias("_buys"))
+                     .unionByName(exposed.join(bought, in_window, "left_semi").select(*arm, F.lit(0).alias("_user"), F.lit(1).alias("_buys")))
+                     .groupBy(*arm).agg(F.sum("_user").alias("n_b"), F.sum("_buys").alias("x_b")))
+    listed = registry.select("experiment_name", "experiment_id", F.posexplode("variants").alias("_place", "variant"))
+    first = Window.partitionBy("experiment_name").orderBy("_place")              # a row for each variant
+    rows = (listed.join(counts, arm, "left")
+                  .withColumns({"n_b": F.coalesce("n_b", F.lit(0)), "x_b": F.coalesce("x_b", F.lit(0)).cast("double")})
+                  .withColumns({"n_a": F.first("n_b").over(first), "x_a": F.first("x_b").over(first)}))
+    test = z_test_columns()
+    return rows.select("experiment_name", "experiment_id", "variant", F.col("n_b").alias("users"),
+                       F.col("x_b").cast("bigint").alias("conversions"), test["rate_b"].alias("conversion_rate"),
+                       *(F.when(F.col("_place") > 0, test[c]).alias(c) for c in ("lift", "z_score", "p_value")))
+
+
+def ordered_funnel(clean: DataFrame, exposure: DataFrame, spec: ExperimentSpec = ExperimentSpec(),
+                   hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Per variant, the users who reach each funnel step after the one before, within the
+    outcome window, and the median seconds that the step took them.
+
+    A user's events are first reduced to one row per instant, which bounds what is put in
+    order: event times are whole seconds. Steps at one instant may follow each other.
+    """
+    steps = [spec.exposure_event, spec.cart_event, spec.checkout_event, spec.purchase_event]
+    exposed = exposure.where(F.col("variant").isNotNull()).select("user_id", "variant", "exposure_ts")
+    events = clean.where(F.col("event_name").isin(steps[1:])).select("user_id", "event_ts", "event_name", "event_id")
+    instants = (salted_join(events, exposed, "user_id", salt_cols=["event_id", "event_ts"], min_rows=hot_key_rows)
+                .where((F.col("event_ts") >= F.col("exposure_ts")) & (F.col("event_ts") < add_days("exposure_ts", spec.window_days)))
+                .groupBy("user_id", "event_ts")
+                .agg(*(F.max(F.col("event_name") == F.lit(name)).alias(f"_{k}") for k, name in enumerate(steps[1:], 1))))
+    so_far = Window.partitionBy("user_id").orderBy("event_ts")
+    for k in (2, 3):
+        instants = instants.withColumn(f"_{k}", F.col(f"_{k}") & F.max(f"_{k - 1}").over(so_far))
+    reached = instants.groupBy("user_id").agg(*(F.min(F.when(F.col(f"_{k}"), F.col("event_ts"))).alias(f"at_{k}") for k in (1, 2, 3)))
+    users = exposed.withColumnRenamed("exposure_ts", "at_0").join(reached, "user_id", "left")
+    # At most as many different numbers of seconds as the window has, so exact medians are cheap.
+    per = users.groupBy("variant").agg(
+        *(F.count(f"at_{k}").alias(f"n_{k}") for k in range(4)),
+        *(F.median(micros_between(f"at_{k - 1}", f"at_{k}") / F.lit(1e6)).alias(f"s_{k}") for k in (1, 2, 3)))
+    none = F.lit(None).cast("double")
+    rows = F.explode(F.array(*(F.struct(
+        F.lit(name).alias("step"), F.lit(k + 1).alias("step_order"), F.col(f"n_{k}").alias("users"),
+        (_div(F.col(f"n_{k}"), F.col(f"n_{k - 1}")) if k else none).alias("rate_from_previous"),
+        (F.col(f"s_{k}") if k else none).alias("median_seconds")) for k, name in enumerate(steps))))
+    return per.select("variant", rows.alias("row")).select("variant", "row.*")
+
+
+def adjusted_conversion_lift(clean: DataFrame, outcomes: DataFrame, days: int = 28, alpha: float = 0.05,
+                             spec: ExperimentSpec = ExperimentSpec(), hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Conversion lift adjusted for the number of events in the ``days`` before exposure.
+
+    What activity explains of a user's purchase is taken off, by the slope within the arms.
+    As exposure can't change earlier activity, the lift stays unbiased and its error
+    shrinks. An empty arm leaves only the counts; an arm of one user has no errors.
+    """
+    arms = (outcomes.where(F.col("variant").isin(spec.control, spec.treatment))
+                    .select("user_id", "variant", "exposure_ts", F.col("purchased").cast("double").alias("y")))
+    before = (F.col("event_ts") < F.col("exposure_ts")) & (F.col("event_ts") >= add_days("exposure_ts", -days))
+    active = (salted_join(clean.select("user_id", "event_id", "event_ts"), arms.select("user_id", "exposure_ts"), "user_id",
+                          salt_cols=["event_id", "event_ts"], min_rows=hot_key_rows)
+              .where(before).groupBy("user_id").agg(F.count(F.lit(1)).alias("x")))
+    users = arms.join(active, "user_id", "left").withColumn("x", F.coalesce("x", F.lit(0)).cast("double"))
+
+    def arm(label: str, k: str) -> list[Column]:
+        x, y = (F.when(F.col("variant") == F.lit(label), F.col(c)) for c in "xy")
+        return [F.count(y).alias(f"n_{k}"), F.avg(x).alias(f"x_{k}"), F.avg(y).alias(f"y_{k}"),
+                F.var_pop(x).alias(f"xx_{k}"), F.var_pop(y).alias(f"yy_{k}"), F.covar_pop(x, y).alias(f"xy_{k}")]
+
+    def both(moment: str) -> Column:
+        return F.col("n_c") * F.col(f"{moment}_c") + F.col("n_t") * F.col(f"{moment}_t")
+
+    def error(slope: Column) -> Column:
+        """Of the difference of means of y - slope * x; NULL for an arm of one user. Rounding
+        may leave a variance of zero just below it."""
+        share = [F.try_divide(F.col(f"yy_{k}") - 2 * slope * F.col(f"xy_{k}") + slope * slope * F.col(f"xx_{k}"), F.col(f"n_{k}") - 1)
+                 for k in "ct"]
+        return F.sqrt(F.when(share[0] + share[1] < 0, 0.0).otherwise(share[0] + share[1]))
+
+    slope, lift = F.col("slope"), F.col("y_t") - F.col("y_c")
+    q = normal_quantile(1.0 - alpha / 2.0)
+    return (users.agg(*arm(spec.control, "c"), *arm(spec.treatment, "t"))
+                 .withColumn("slope", F.when(both("xx") > 0, both("xy") / both("xx")).when(both("xx") == 0, 0.0))
+                 .select(F.col("n_c").alias("control_users"), F.col("n_t").alias("treatment_users"), lift.alias("lift"), "slope",
+                         (lift - slope * (F.col("x_t") - F.col("x_c"))).alias("adjusted_lift"),
+                         error(F.lit(0.0) * slope).alias("unadjusted_std_error"), error(slope).alias("std_error"))
+                 .withColumns({"ci_low": F.col("adjusted_lift") - F.lit(q) * F.col("std_error"),
+                               "ci_high": F.col("adjusted_lift") + F.lit(q) * F.col("std_error")}))

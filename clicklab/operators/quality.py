@@ -145,68 +145,62 @@ def count_rules(df: DataFrame, table_name: str, rules: Mapping[str, Column], *,
                                    F.col("x.n").cast("bigint").alias(count_col))
 
 
+def value_rules(df: DataFrame, table_name: str) -> dict[str, Column]:
+    """Value rules of the warehouse schema for a raw table: True where a row breaks the
+    rule; NULL passes every rule."""
+    def num(c):
+        return to_number(c, _dtype(df, c))
+    device = {"device_type_enum": lambda: ~F.col("device_type").isin(*DEVICE_TYPES)}
+    rules = {
+        "shop_users": device,
+        "catalog_products": {"base_price_non_negative": lambda: F.col("base_price") < 0},
+        "web_sessions": device | {"end_after_start": lambda: F.col("session_end_ts") < F.col("session_start_ts")},
+        "experiment_assignments": {"variant_enum": lambda: ~F.col("variant").isin(*VARIANTS)},
+        "event_log": {"event_type_enum": lambda: ~F.col("event_type").isin(*EVENT_TYPES),
+                      "price_paid_non_negative": lambda: num("price_paid") < 0,
+                      "quantity_positive": lambda: num("quantity") <= 0,
+                      "discount_non_negative": lambda: num("discount_amount") < 0},
+    }
+    return {name: rule() for name, rule in rules[table_name].items()}
+
+
+# How the required columns of each raw table are read: as an id, a time, a time or bare
+# date, a label without outer white space, or as they are.
+REQUIRED = {
+    "shop_users": {"user_id": "id", "signup_ts": "ts", "country": "raw", "device_type": "raw", "is_new_user": "raw"},
+    "catalog_products": {"product_id": "id", "category": "raw", "base_price": "raw"},
+    "web_sessions": {"session_id": "id", "user_id": "id", "session_start_ts": "ts", "session_end_ts": "ts",
+                     "device_type": "raw"},
+    "experiment_assignments": {"experiment_name": "raw", "user_id": "id", "variant": "label", "assignment_ts": "ts_or_date"},
+    "event_log": {"event_id": "raw", "event_ts": "ts", "user_id": "id", "session_id": "id", "event_type": "raw"},
+}
+
+
+def missing_values(df: DataFrame, table_name: str) -> dict[str, Column]:
+    """Per required column of a raw table: True where its value is missing after lenient
+    casts, so junk counts as missing."""
+    read = {"id": to_id, "ts": to_ts, "ts_or_date": lambda c, dtype: to_ts(c, dtype, date_only=True),
+            "label": lambda c, dtype: clean_label(c), "raw": lambda c, dtype: F.col(c)}
+    return {c: read[kind](c, _dtype(df, c)).isNull() for c, kind in REQUIRED[table_name].items()}
+
+
 def check_violations(users: DataFrame, products: DataFrame, sessions: DataFrame,
                      events: DataFrame, assignments: DataFrame) -> DataFrame:
     """Rows breaking each value rule of the warehouse schema; NULL passes every rule."""
-    def num(df, c):
-        return to_number(c, _dtype(df, c))
-    parts = [
-        count_rules(users, "shop_users",
-                    {"device_type_enum": ~F.col("device_type").isin(*DEVICE_TYPES)},
-                    name_col="rule", count_col="n"),
-        count_rules(products, "catalog_products",
-                    {"base_price_non_negative": F.col("base_price") < 0},
-                    name_col="rule", count_col="n"),
-        count_rules(sessions, "web_sessions",
-                    {"device_type_enum": ~F.col("device_type").isin(*DEVICE_TYPES),
-                     "end_after_start": F.col("session_end_ts") < F.col("session_start_ts")},
-                    name_col="rule", count_col="n"),
-        count_rules(assignments, "experiment_assignments",
-                    {"variant_enum": ~F.col("variant").isin(*VARIANTS)},
-                    name_col="rule", count_col="n"),
-        count_rules(events, "event_log",
-                    {"event_type_enum": ~F.col("event_type").isin(*EVENT_TYPES),
-                     "price_paid_non_negative": num(events, "price_paid") < 0,
-                     "quantity_positive": num(events, "quantity") <= 0,
-                     "discount_non_negative": num(events, "discount_amount") < 0},
-                    name_col="rule", count_col="n"),
-    ]
-    return union_all(parts)
+    return union_all([count_rules(df, name, value_rules(df, name), name_col="rule", count_col="n")
+                      for name, df in _named(users, products, sessions, events, assignments)])
 
 
 def null_violations(users: DataFrame, products: DataFrame, sessions: DataFrame,
                     events: DataFrame, assignments: DataFrame) -> DataFrame:
     """Missing values per required column after lenient casts (junk counts as missing)."""
-    def t(df, c, kind="raw"):
-        if kind == "id":
-            return to_id(c, _dtype(df, c))
-        if kind == "ts":
-            return to_ts(c, _dtype(df, c))
-        if kind == "ts_or_date":
-            return to_ts(c, _dtype(df, c), date_only=True)
-        return F.col(c)
-
-    def nulls(df, table, spec):
-        return count_rules(df, table, {c: t(df, c, k).isNull() for c, k in spec.items()},
-                           name_col="column_name", count_col="nulls")
-    parts = [
-        nulls(users, "shop_users", {"user_id": "id", "signup_ts": "ts", "country": "raw",
-                                    "device_type": "raw", "is_new_user": "raw"}),
-        nulls(products, "catalog_products", {"product_id": "id", "category": "raw",
-                                             "base_price": "raw"}),
-        nulls(sessions, "web_sessions", {"session_id": "id", "user_id": "id",
-                                         "session_start_ts": "ts", "session_end_ts": "ts",
-                                         "device_type": "raw"}),
-        count_rules(assignments, "experiment_assignments",
-                    {"experiment_name": F.col("experiment_name").isNull(),
-                     "user_id": t(assignments, "user_id", "id").isNull(),
-                     "variant": clean_label("variant").isNull(),
-                     "assignment_ts": t(assignments, "assignment_ts", "ts_or_date").isNull()},
-                    name_col="column_name", count_col="nulls"),
-        nulls(events, "event_log", {"event_id": "raw", "event_ts": "ts", "user_id": "id",
-                                    "session_id": "id", "event_type": "raw"}),
-    ]
-    return union_all(parts)
+    return union_all([count_rules(df, name, missing_values(df, name), name_col="column_name", count_col="nulls")
+                      for name, df in _named(users, products, sessions, events, assignments)])
+
+
+def _named(users, products, sessions, events, assignments):
+    return (("shop_users", users), ("catalog_products", products), ("web_sessions", sessions),
+            ("experiment_assignments", assignments), ("event_log", events))
 
 
 def users_with_conflicting_variants(assignments: DataFrame) -> DataFrame:

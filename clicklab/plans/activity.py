@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklab.config import ExperimentSpec
 from clicklab.operators import activity as act
-from clicklab.operators import journeys
+from clicklab.operators import journeys, related, sketches
 from clicklab.plans import pipeline
 from clicklab.sources import read_table
+from clicklab.sources.scratch import work_dir
 
 
 def event_name_mix(spark: SparkSession, root: str, spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
@@ -92,3 +94,22 @@ def search_attributed_revenue(spark: SparkSession, root: str,
     are written once, since searches and purchases are counted apart."""
     events = journeys.searches_and_purchases(pipeline.clean_events(spark, root, spec), spec)
     return journeys.search_attributed_revenue(pipeline.snapshot(events, "searches_and_purchases"))
+
+
+def related_products(spark: SparkSession, root: str,
+                     spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """For every viewed product, the ten most often viewed in the same session."""
+    clean = pipeline.clean_events(spark, root, spec)
+    views = pipeline.snapshot(
+        clean.where((F.col("event_name") == F.lit(spec.exposure_event)) & F.col("product_id").isNotNull())
+             .select("session_id", "product_id").distinct(), "viewed_products")
+    return related.related_products(views, pipeline.snapshot(related.session_blocks(views), "product_blocks"))
+
+
+def rolling_active_users(spark: SparkSession, root: str, out: str | None = None,
+                         spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """Weekly and monthly active users for every day. The days' summaries are stored under
+    ``out``, where ``sketches.add_daily_users`` brings them up to date with later events."""
+    out = out or work_dir(spark, "daily_users")
+    sketches.add_daily_users(pipeline.clean_events(spark, root, spec), out)
+    return sketches.rolling_active_users(spark, out)

@@ -121,11 +121,14 @@ def conform_marts(exposure: DataFrame, outcomes: DataFrame) -> tuple[DataFrame,
     return marts.conform_exposure(exposure), marts.conform_outcomes(outcomes)
 
 
-def conform_user_outcomes(spark: SparkSession, root: str,
+def conform_user_outcomes(spark: SparkSession, root: str, out_root: str | None = None,
                           spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
-    """The outcome mart in warehouse form (the exposure mart is conformed alongside)."""
+    """Write both marts in warehouse form and return the outcomes."""
+    paths = MartPaths(out_root or work_dir(spark, "conformed"))
     _, exposure, outcomes = pipeline.marts_from_raw(spark, root, spec)
-    return conform_marts(exposure, outcomes)[1]
+    for mart, path in zip(conform_marts(exposure, outcomes), (paths.exposure, paths.outcomes)):
+        write_parquet(mart, path)
+    return spark.read.parquet(paths.outcomes)
 
 
 def default_warehouse(spark: SparkSession) -> CatalogWarehouse:

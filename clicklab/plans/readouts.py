@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clicklab.config import DEFAULT_EXPERIMENT_NAME, ExperimentSpec
 from clicklab.operators import experiments as ex
 from clicklab.operators import regression as rg
+from clicklab.operators.staging import cast_assignments
 from clicklab.plans import pipeline
 from clicklab.sources import read_table
 
@@ -68,6 +69,19 @@ def ab_test_report(spark: SparkSession, root: str, alpha: float = 0.05,
     return ex.ab_test_report(pipeline.outcomes(spark, root, spec), alpha, spec)
 
 
+def ordered_funnel(spark: SparkSession, root: str,
+                   spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """Users who go through the funnel's steps in order, and how long each step takes."""
+    return ex.ordered_funnel(*pipeline.exposed_events(spark, root, spec), spec)
+
+
+def adjusted_conversion_lift(spark: SparkSession, root: str, days: int = 28, alpha: float = 0.05,
+                             spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """Conversion lift adjusted for how active users were before exposure."""
+    clean, _, outcomes = pipeline.marts_from_raw(spark, root, spec)
+    return ex.adjusted_conversion_lift(clean, outcomes, days, alpha, spec)
+
+
 def metric_scorecard(spark: SparkSession, root: str,
                      spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
     """Primary, secondary and guardrail metrics per variant."""
@@ -151,6 +165,18 @@ def srm_by_device(spark: SparkSession, root: str, experiment_name: str = DEFAULT
                             read_table(spark, root, "experiment_registry"), experiment_name)
 
 
+def readout_all_experiments(spark: SparkSession, root: str,
+                            spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """Purchase readout of every registered experiment over its own run, eligibility event
+    and arms, tested against its first variant."""
+    registry = read_table(spark, root, "experiment_registry")
+    clean = pipeline.clean_events(spark, root, spec, materialize=True, columns=("user_id", "event_ts", "event_name"))
+    exposures = pipeline.snapshot(ex.experiment_exposures(clean, registry), "experiment_exposures")
+    exposed = ex.experiment_arms(exposures, cast_assignments(read_table(spark, root, "experiment_assignments")),
+                                 read_table(spark, root, "shop_users"), registry)
+    return ex.readout_all_experiments(pipeline.snapshot(exposed, "exposed_users"), clean, registry, spec)
+
+
 def assign_variants(spark: SparkSession, root: str,
                     experiment_name: str = DEFAULT_EXPERIMENT_NAME) -> DataFrame:
     """Hash every user into an arm of the named experiment."""

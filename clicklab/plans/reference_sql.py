@@ -624,3 +624,112 @@ SELECT searched, query, CAST(sum(searches) AS BIGINT) AS searches, CAST(sum(purc
 FROM (SELECT true AS searched, query, 1 AS searches, 0 AS purchases, NULL AS revenue FROM searches
       UNION ALL SELECT searched, query, 0, 1, net_revenue FROM credited) t
 GROUP BY searched, query"""
+
+
+LOAD_WAREHOUSE_TABLES_SQL = "WITH " + ASSIGNMENTS_CAST_CTE + f""",
+users AS (SELECT user_id AS key, CASE
+    WHEN user_id IS NULL OR signup_ts IS NULL OR country IS NULL OR device_type IS NULL OR is_new_user IS NULL THEN 'missing_value'
+    WHEN device_type NOT IN ('mobile', 'desktop') THEN 'broken_rule' END AS outcome FROM shop_users),
+products AS (SELECT product_id AS key, CASE
+    WHEN product_id IS NULL OR category IS NULL OR base_price IS NULL THEN 'missing_value'
+    WHEN base_price < 0 THEN 'broken_rule' END AS outcome FROM catalog_products),
+sessions AS (SELECT session_id AS key, CASE
+    WHEN session_id IS NULL OR user_id IS NULL OR session_start_ts IS NULL OR session_end_ts IS NULL OR device_type IS NULL THEN 'missing_value'
+    WHEN device_type NOT IN ('mobile', 'desktop') OR session_end_ts < session_start_ts THEN 'broken_rule'
+    WHEN NOT EXISTS (SELECT 1 FROM users u WHERE u.key = user_id AND u.outcome IS NULL) THEN 'unknown_parent' END AS outcome FROM web_sessions),
+arms AS (SELECT experiment_name || '|' || uid AS key, CASE
+    WHEN experiment_name IS NULL OR uid IS NULL OR label IS NULL OR ts IS NULL THEN 'missing_value'
+    WHEN variant NOT IN ('control', 'treatment') THEN 'broken_rule'
+    WHEN NOT EXISTS (SELECT 1 FROM users u WHERE u.key = uid AND u.outcome IS NULL) THEN 'unknown_parent' END AS outcome
+  FROM (SELECT experiment_name, variant, {lenient_id('user_id')} AS uid, NULLIF({_f(_STRIP, 'variant')}, '') AS label,
+               {_f(_TS_OR_DATE, 'assignment_ts')} AS ts FROM experiment_assignments)),
+events AS (SELECT event_id AS key, CASE
+    WHEN event_id IS NULL OR ts IS NULL OR uid IS NULL OR sid IS NULL OR event_type IS NULL THEN 'missing_value'
+    WHEN event_type NOT IN ('session_start', 'view_home', 'search', 'view_product', 'add_to_cart', 'begin_checkout', 'purchase', 'logout')
+      OR price < 0 OR units <= 0 OR discount < 0 THEN 'broken_rule'
+    WHEN NOT EXISTS (SELECT 1 FROM users u WHERE u.key = uid AND u.outcome IS NULL)
+      OR NOT EXISTS (SELECT 1 FROM sessions s WHERE s.key = sid AND s.outcome IS NULL)
+      OR (product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.key = pid AND p.outcome IS NULL)) THEN 'unknown_parent'
+    END AS outcome
+  FROM (SELECT event_id, event_type, product_id, {lenient_ts('event_ts')} AS ts, {lenient_id('user_id')} AS uid,
+               {lenient_id('session_id')} AS sid, {lenient_id('product_id')} AS pid, {lenient_number('price_paid')} AS price,
+               {lenient_number('quantity')} AS units, {lenient_number('discount_amount')} AS discount FROM event_log)),
+every_row AS (
+  SELECT 'shop_users' AS table_name, CAST(key AS VARCHAR) AS key, outcome FROM users
+  UNION ALL SELECT 'catalog_products', CAST(key AS VARCHAR), outcome FROM products
+  UNION ALL SELECT 'web_sessions', CAST(key AS VARCHAR), outcome FROM sessions
+  UNION ALL SELECT 'experiment_assignments', key, outcome FROM arms
+  UNION ALL SELECT 'event_log', key, outcome FROM events),
+tables AS (SELECT unnest(['shop_users', 'catalog_products', 'web_sessions', 'experiment_assignments', 'event_log']) AS table_name)
+SELECT table_name, o.outcome, CASE o.outcome
+    WHEN 'loaded' THEN count(DISTINCT key) FILTER (WHERE e.table_name IS NOT NULL AND e.outcome IS NULL)
+    WHEN 'repeated_key' THEN count(key) FILTER (WHERE e.outcome IS NULL) - count(DISTINCT key) FILTER (WHERE e.outcome IS NULL)
+    ELSE count(*) FILTER (WHERE e.outcome = o.outcome) END AS n
+FROM tables CROSS JOIN (SELECT unnest(['missing_value', 'broken_rule', 'unknown_parent', 'repeated_key', 'loaded']) AS outcome) o
+LEFT JOIN every_row e USING (table_name)
+GROUP BY table_name, o.outcome"""
+
+RELATED_PRODUCTS_SQL = "WITH " + CLEAN_EVENTS_CTE + """,
+viewed AS (SELECT DISTINCT session_id, product_id FROM clean_events
+           WHERE event_name = 'view_product' AND product_id IS NOT NULL),
+pairs AS (SELECT a.product_id, b.product_id AS related_product_id, count(*) AS sessions
+          FROM viewed a JOIN viewed b ON a.session_id = b.session_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY sessions DESC, related_product_id) AS rank FROM pairs),
+totals AS (SELECT product_id, count(*) AS product_sessions FROM viewed GROUP BY 1)
+SELECT product_id, rank, related_product_id, sessions, product_sessions, sessions / product_sessions AS share
+FROM ranked JOIN totals USING (product_id) WHERE rank <= 10"""
+
+# Users and purchasers only: DuckDB lacks the normal distribution that the tests need.
+EXPERIMENT_COUNTS_SQL = "WITH " + CLEAN_EVENTS_CTE + """,
+exposures AS (SELECT r.experiment_name, e.user_id, min(e.event_ts) AS exposure_ts
+  FROM experiment_registry r JOIN clean_events e ON e.event_name = r.eligibility_event
+   AND e.event_ts >= r.start_ts AND (r.end_ts IS NULL OR e.event_ts < r.end_ts) GROUP BY 1, 2),
+logged AS (SELECT experiment_name, user_id, variant FROM assignments_cast WHERE user_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY experiment_name, user_id
+                             ORDER BY assignment_ts NULLS LAST, variant NULLS LAST) = 1),
+buckets AS (SELECT r.*, u.user_id, CAST(('0x' || substr(md5(r.experiment_name || ':' || CAST(u.user_id AS VARCHAR)), 1, 8)) AS BIGINT)
+                   / 4294967296.0 AS bucket
+  FROM experiment_registry r, (SELECT DISTINCT user_id FROM shop_users) u
+  WHERE r.experiment_name NOT IN (SELECT experiment_name FROM experiment_assignments WHERE experiment_name IS NOT NULL)),
+arms AS (SELECT * FROM logged UNION ALL
+  SELECT experiment_name, user_id, coalesce(list_filter(list_transform(range(1, len(variants) + 1),
+           lambda i: CASE WHEN list_sum(traffic_split[1:i]) > bucket THEN variants[i] END), lambda v: v IS NOT NULL)[1], variants[-1])
+  FROM buckets),
+exposed AS (SELECT x.*, a.variant, EXISTS (SELECT 1 FROM clean_events p WHERE p.user_id = x.user_id AND p.event_name = 'purchase'
+              AND p.event_ts >= x.exposure_ts AND p.event_ts < x.exposure_ts + INTERVAL 168 HOUR) AS bought
+  FROM exposures x JOIN arms a USING (experiment_name, user_id)),
+listed AS (SELECT experiment_name, experiment_id, unnest(variants) AS variant FROM experiment_registry)
+SELECT l.experiment_name, l.experiment_id, l.variant, count(x.user_id) AS users, count(x.user_id) FILTER (WHERE bought) AS conversions
+FROM listed l LEFT JOIN exposed x ON x.experiment_name = l.experiment_name AND x.variant = l.variant GROUP BY 1, 2, 3"""
+
+
+ORDERED_FUNNEL_SQL = "WITH " + EXPOSURE_CTE + """,
+x AS (SELECT user_id, variant, exposure_ts AS t1 FROM user_exposure WHERE variant IS NOT NULL),
+carts AS (SELECT x.*, (SELECT min(event_ts) FROM clean_events e WHERE e.user_id = x.user_id AND event_name = 'add_to_cart'
+            AND event_ts >= t1 AND event_ts < t1 + INTERVAL 168 HOUR) AS t2 FROM x),
+checkouts AS (SELECT c.*, (SELECT min(event_ts) FROM clean_events e WHERE e.user_id = c.user_id AND event_name = 'begin_checkout'
+            AND event_ts >= t2 AND event_ts < t1 + INTERVAL 168 HOUR) AS t3 FROM carts c),
+buys AS (SELECT c.*, (SELECT min(event_ts) FROM clean_events e WHERE e.user_id = c.user_id AND event_name = 'purchase'
+            AND event_ts >= t3 AND event_ts < t1 + INTERVAL 168 HOUR) AS t4 FROM checkouts c),
+per AS (SELECT variant, count(*) AS n1, count(t2) AS n2, count(t3) AS n3, count(t4) AS n4, median(epoch(t2) - epoch(t1)) AS s2,
+          median(epoch(t3) - epoch(t2)) AS s3, median(epoch(t4) - epoch(t3)) AS s4 FROM buys GROUP BY 1)
+SELECT variant, 'view_product' AS step, 1 AS step_order, n1 AS users, NULL AS rate_from_previous, NULL AS median_seconds FROM per
+UNION ALL SELECT variant, 'add_to_cart', 2, n2, n2 / NULLIF(n1, 0), s2 FROM per
+UNION ALL SELECT variant, 'begin_checkout', 3, n3, n3 / NULLIF(n2, 0), s3 FROM per
+UNION ALL SELECT variant, 'purchase', 4, n4, n4 / NULLIF(n3, 0), s4 FROM per"""
+
+ADJUSTED_CONVERSION_LIFT_SQL = "WITH " + OUTCOMES_CTE + """,
+u AS (SELECT variant, CAST(purchased AS DOUBLE) AS y, (SELECT count(*) FROM clean_events e WHERE e.user_id = o.user_id
+        AND e.event_ts >= o.exposure_ts - INTERVAL 672 HOUR AND e.event_ts < o.exposure_ts) AS x
+      FROM user_outcomes o WHERE variant IN ('control', 'treatment')),
+m AS (SELECT *, avg(x) OVER (PARTITION BY variant) AS mx, avg(y) OVER (PARTITION BY variant) AS my FROM u),
+b AS (SELECT coalesce(sum((x - mx) * (y - my)) / nullif(sum((x - mx) ** 2), 0), 0) AS slope FROM m),
+s AS (SELECT count(*) FILTER (WHERE variant = 'control') AS nc, count(*) FILTER (WHERE variant = 'treatment') AS nt, any_value(slope) AS slope,
+        avg(y) FILTER (WHERE variant = 'treatment') - avg(y) FILTER (WHERE variant = 'control') AS lift,
+        avg(y - slope * x) FILTER (WHERE variant = 'treatment') - avg(y - slope * x) FILTER (WHERE variant = 'control') AS adjusted,
+        sqrt(var_samp(y) FILTER (WHERE variant = 'treatment') / nt + var_samp(y) FILTER (WHERE variant = 'control') / nc) AS plain_error,
+        sqrt(var_samp(y - slope * x) FILTER (WHERE variant = 'treatment') / nt
+             + var_samp(y - slope * x) FILTER (WHERE variant = 'control') / nc) AS error FROM u, b)
+SELECT nc AS control_users, nt AS treatment_users, lift, CASE WHEN nc > 0 AND nt > 0 THEN slope END AS slope, adjusted AS adjusted_lift,
+       plain_error AS unadjusted_std_error, error AS std_error, adjusted - 1.959964 * error AS ci_low, adjusted + 1.959964 * error AS ci_high
+FROM s"""
