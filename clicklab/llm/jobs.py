@@ -12,7 +12,7 @@ from clicklab.llm.exact import exact_duplicates
 from clicklab.llm.lines import drop_repeated_lines
 from clicklab.llm.mixing import mix_sources
 from clicklab.llm.periodic import strongest_run, with_periodic_runs
-from clicklab.llm.pieces import with_pieces, with_text
+from clicklab.llm.pieces import with_round_trip
 from clicklab.llm.quality import fit_quality, with_quality
 from clicklab.llm.set_join import near_duplicates
 from clicklab.llm.shards import balanced_shards
@@ -73,8 +73,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they spell its text again."""
     model = tokenizer_file("piece_bpe_32k.model")
-    docs = with_pieces(read_table(spark, root, "documents").select("doc_id", "text"), model)
-    return (with_text(docs, model, text_col="back")
+    return (with_round_trip(read_table(spark, root, "documents").select("doc_id", "text"), model, back_col="back")
             .select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
                     (F.col("back") == F.coalesce("text", F.lit(""))).alias("round_trip")))
 

@@ -22,7 +22,8 @@ NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6              # kinds of pieces in a
 UNIGRAM, BPE = 1, 2                                      # kinds of models
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 SHORT = 64                                               # characters; longer words are encoded alone
-TEXT_CHARS = 2_000_000                                   # encoded at a time
+TEXT_CHARS = 1_000_000                                   # encoded at a time
+KEPT_WORDS = 150_000                                     # that a worker remembers, at some 250 bytes each
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -264,7 +265,7 @@ class PieceModel:
 def _model(data: bytes) -> tuple[PieceModel, WordIds]:
     """A model and the words it has encoded, kept by a worker for its later tasks."""
     model = PieceModel(data)
-    return model, WordIds(lambda words: model.encode_words([w.replace(" ", SPACE) for w in words]))
+    return model, WordIds(lambda words: model.encode_words([w.replace(" ", SPACE) for w in words]), KEPT_WORDS)
 
 
 def _encode(data: bytes):
@@ -315,6 +316,23 @@ def with_pieces(docs: DataFrame, model: str, text_col: str = "text", ids_col: st
     return docs.withColumn(ids_col, encode(F.col(text_col)))
 
 
+def with_round_trip(docs: DataFrame, model: str, text_col: str = "text", ids_col: str = "token_ids",
+                    back_col: str = "decoded") -> DataFrame:
+    """``docs`` with what :func:`with_pieces` and :func:`with_text` give, in one pass of one
+    worker: the piece ids of every whole text, and the text that they spell."""
+    data = read_file(model)
+    encode_all, decode_all = _encode(data), _decode(data)
+
+    @F.arrow_udf("ids array<int>, text string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in encode_all(batches):
+            yield pa.StructArray.from_arrays([ids, next(decode_all(iter([ids])))], ["ids", "text"])
+
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (ids_col, back_col)]
+    return docs.select(*kept, both(F.col(text_col)).alias("_both")).select(
+        *kept, F.col("_both.ids").alias(ids_col), F.col("_both.text").alias(back_col))
+
+
 def with_text(docs: DataFrame, model: str, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
     """``docs`` with the text that the piece ids spell; null ids give null. A column named
     ``text_col`` is replaced."""

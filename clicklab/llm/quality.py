@@ -82,7 +82,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_texts: int = 3000, id_co
                 text_col: str = "text", label_col: str = "quality") -> QualityModel:
     """Fit on the texts of at most ``max_texts`` good (label 1) and as many bad (0) ids,
     chosen by hash, and on ``SAMPLE_CHARS`` characters of each from a place that the hash
-    gives. Other labels, null ones included, and null texts are ignored.
+    gives. Other labels, null ones included, and null texts are ignored. Of several texts with one id, the smallest counts.
 
     Half of the texts make the dictionaries. The other half, which the dictionaries have
     not seen, calibrates the score. Without texts of both kinds every score is the share
@@ -95,7 +95,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_texts: int = 3000, id_co
     # The chosen ids are few by their limit, so the documents stay where they are.
     picked = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(text.isNotNull())
                   .join(F.broadcast(first.unionByName(second)), "id")
-                  .select("label", F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text")).collect())
+                  .select("id", "label", F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text"))
+                  .groupBy("id", "label").agg(F.min("text").alias("text")).collect())
     texts = [sorted(r.text for r in picked if r.label == k) for k in (0, 1)]
     for t in texts:
         random.Random(7).shuffle(t)

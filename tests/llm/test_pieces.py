@@ -9,7 +9,7 @@ import struct
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from clicklab.llm.pieces import PieceModel, with_pieces, with_text
+from clicklab.llm.pieces import PieceModel, with_pieces, with_round_trip, with_text
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 ODD = ["", " ", "a", " a", "a ", "  a  b\n\n c \n d", "\n", " \n", "日本語テスト漢字", "😀 x 🤖\t\ttab", "a" * 3000, "ab" * 900,
@@ -59,4 +59,6 @@ def test_equals_the_library(spark):
     for r in with_text(encoded, MODEL, text_col="back").collect():
         assert r.token_ids == library.encode(r.text or ""), r.text
         assert r.back == library.decode(r.token_ids), r.text
+    both = with_round_trip(docs, MODEL, back_col="ids").orderBy("doc_id").collect()
+    assert [(r.token_ids, r.ids) for r in both] == [(library.encode(t or ""), library.decode(library.encode(t or ""))) for t in rows]
     assert with_pieces(docs.limit(0), MODEL).count() == 0
