@@ -7,6 +7,8 @@ data ever reaches the driver.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -629,3 +631,68 @@ def adjusted_conversion_lift(clean: DataFrame, outcomes: DataFrame, days: int =
                          error(F.lit(0.0) * slope).alias("unadjusted_std_error"), error(slope).alias("std_error"))
                  .withColumns({"ci_low": F.col("adjusted_lift") - F.lit(q) * F.col("std_error"),
                                "ci_high": F.col("adjusted_lift") + F.lit(q) * F.col("std_error")}))
+
+
+def monitor_lift_daily(outcomes: DataFrame, tau: float = 0.01, spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """The conversion lift after each day on which users' outcome windows end, with a p-value
+    that stays valid however often it is read.
+
+    It is a mixture sequential ratio test: the evidence against no lift, averaged over
+    normal lifts with standard deviation ``tau``, exceeds 1 / alpha on any day with a chance
+    of alpha at most. Users are summed by day first; only days are put in order.
+    """
+    labels = {"c": spec.control, "t": spec.treatment}
+    daily = (outcomes.where(F.col("variant").isin(*labels.values()))
+                     .groupBy(F.to_date(add_days("exposure_ts", spec.window_days)).alias("day"))
+                     .agg(*(F.count_if(F.col("variant") == F.lit(v)).alias(f"n_{k}") for k, v in labels.items()),
+                          *(F.sum(F.when(F.col("variant") == F.lit(v), F.col("purchased")).otherwise(0)).alias(f"x_{k}") for k, v in labels.items())))
+    so_far = Window.orderBy("day")
+    sums = daily.select("day", *(F.sum(c).over(so_far).alias(c) for c in ("n_c", "n_t", "x_c", "x_t")))
+    rates = sums.withColumns({f"p_{k}": _rate(f"x_{k}", f"n_{k}") for k in labels})
+    lift, t2 = F.col("p_t") - F.col("p_c"), float(tau) ** 2
+    v = sum((F.col(f"p_{k}") * (1 - F.col(f"p_{k}")) / F.col(f"n_{k}") for k in labels), F.lit(0.0))
+    against = F.when(v > 0, F.sqrt((v + t2) / v) * F.exp(-t2 * lift * lift / (2 * v * (v + t2)))).otherwise(1.0)
+    return (rates.select("day", F.col("n_c").alias("control_users"), F.col("n_t").alias("treatment_users"),
+                         F.col("p_c").alias("control_rate"), F.col("p_t").alias("treatment_rate"), lift.alias("lift"),
+                         F.least(F.lit(1.0), against).alias("p_value"))
+                 .withColumn("p_value", F.min("p_value").over(so_far)))
+
+
+def revenue_quantile_lift(outcomes: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.75, 0.9), draws: int = 10_000,
+                          alpha: float = 0.05, spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """Difference between the arms in revenue per buyer at each quantile, with the interval
+    that holds the middle ``1 - alpha`` of the differences when buyers are redrawn.
+
+    No buyer is redrawn one by one. The k-th smallest of n uniform numbers has a beta
+    distribution, so a draw from it tells which buyer takes the quantile's place in a
+    redrawn arm. These places are looked up in the arms' distinct amounts, and depend on
+    the number of buyers only, so that reruns agree.
+    """
+    arms = {"control": spec.control, "treatment": spec.treatment}
+    amounts = (outcomes.where((F.col("purchased") == 1) & F.col("variant").isin(*arms.values()))
+                       .groupBy("variant", "revenue").agg(F.count(F.lit(1)).alias("n")))
+    buyers = {r.variant: r.n for r in amounts.groupBy("variant").agg(F.sum("n").alias("n")).collect()}     # two rows
+    rng, places = np.random.default_rng(20250101), []
+    for label in arms.values():
+        n = buyers.get(label, 0)
+        for q in quantiles if n else ():
+            k = min(n, max(1, int(np.ceil(round(q * n, 6)))))
+            drawn = np.minimum(np.floor(rng.beta(k, n - k + 1, draws) * n).astype(int) + 1, n)
+            places.append(pd.DataFrame({"variant": label, "quantile": q, "draw": np.arange(draws + 1), "place": [k, *drawn]}))
+    schema = "variant string, quantile double, draw long, place long"
+    spark = outcomes.sparkSession
+    places = spark.createDataFrame(pd.concat(places), schema) if places else spark.createDataFrame([], schema)
+    # An amount takes the places up to the number of buyers who don't exceed it.
+    upto = amounts.select("variant", F.sum("n").over(Window.partitionBy("variant").orderBy("revenue")).alias("place"), "revenue")
+    after = Window.partitionBy("variant").orderBy("place", F.col("revenue").isNotNull()).rowsBetween(0, Window.unboundedFollowing)
+    found = (places.unionByName(upto, allowMissingColumns=True)
+                   .withColumn("revenue", F.first("revenue", ignorenulls=True).over(after)).where("draw is not null"))
+    both = found.groupBy("quantile", "draw").agg(*(F.max(F.when(F.col("variant") == F.lit(v), F.col("revenue"))).alias(k) for k, v in arms.items()))
+    difference, exact = F.col("treatment") - F.col("control"), F.col("draw") == 0
+    results = both.groupBy("quantile").agg(
+        *(F.max(F.when(exact, F.col(k))).alias(f"{k}_revenue") for k in arms), F.max(F.when(exact, difference)).alias("difference"),
+        F.percentile(F.when(~exact, difference), F.array(F.lit(alpha / 2), F.lit(1 - alpha / 2))).alias("ci"))
+    rows = spark.createDataFrame([(q, *(buyers.get(v, 0) for v in arms.values())) for q in quantiles],
+                                 "quantile double, control_buyers long, treatment_buyers long")
+    return rows.join(results, "quantile", "left").select(
+        *rows.columns, "control_revenue", "treatment_revenue", "difference", F.col("ci")[0].alias("ci_low"), F.col("ci")[1].alias("ci_high"))

@@ -82,6 +82,19 @@ def adjusted_conversion_lift(spark: SparkSession, root: str, days: int = 28, alp
     return ex.adjusted_conversion_lift(clean, outcomes, days, alpha, spec)
 
 
+def monitor_lift_daily(spark: SparkSession, root: str, tau: float = 0.01,
+                       spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """Day-by-day conversion lift with a p-value that may be read every day."""
+    return ex.monitor_lift_daily(pipeline.outcomes(spark, root, spec), tau, spec)
+
+
+def revenue_quantile_lift(spark: SparkSession, root: str,
+                          spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """Difference between the arms in typical and high spending per buyer."""
+    buyers = pipeline.outcomes(spark, root, spec).where("purchased = 1").select("variant", "purchased", "revenue")
+    return ex.revenue_quantile_lift(pipeline.snapshot(buyers, "buyers"), spec=spec)
+
+
 def metric_scorecard(spark: SparkSession, root: str,
                      spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
     """Primary, secondary and guardrail metrics per variant."""

@@ -733,3 +733,15 @@ s AS (SELECT count(*) FILTER (WHERE variant = 'control') AS nc, count(*) FILTER
 SELECT nc AS control_users, nt AS treatment_users, lift, CASE WHEN nc > 0 AND nt > 0 THEN slope END AS slope, adjusted AS adjusted_lift,
        plain_error AS unadjusted_std_error, error AS std_error, adjusted - 1.959964 * error AS ci_low, adjusted + 1.959964 * error AS ci_high
 FROM s"""
+
+
+MONITOR_LIFT_DAILY_SQL = "WITH " + OUTCOMES_CTE + """,
+u AS (SELECT CAST(exposure_ts + INTERVAL 168 HOUR AS DATE) AS day, variant, purchased FROM user_outcomes WHERE variant IN ('control', 'treatment')),
+d AS (SELECT days.day, count(*) FILTER (WHERE variant = 'control') AS nc, count(*) FILTER (WHERE variant = 'treatment') AS nt,
+             avg(purchased) FILTER (WHERE variant = 'control') AS pc, avg(purchased) FILTER (WHERE variant = 'treatment') AS pt
+      FROM (SELECT DISTINCT day FROM u) days JOIN u ON u.day <= days.day GROUP BY 1),
+e AS (SELECT *, pt - pc AS lift, pc * (1 - pc) / nc + pt * (1 - pt) / nt AS v FROM d),
+f AS (SELECT *, CASE WHEN lift IS NULL OR v = 0 THEN 1
+                ELSE sqrt(v / (v + 0.0001)) * exp(0.0001 * lift * lift / (2 * v * (v + 0.0001))) END AS evidence FROM e)
+SELECT day, nc AS control_users, nt AS treatment_users, pc AS control_rate, pt AS treatment_rate, lift,
+       min(least(1, 1 / evidence)) OVER (ORDER BY day) AS p_value FROM f"""

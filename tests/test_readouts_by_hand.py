@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from clicklab.functions import decode_properties, to_ts
@@ -92,3 +94,39 @@ def test_users_of_an_arm_without_a_planned_share_count_in_the_total(spark):
     registry = spark.createDataFrame([("x", ["a", "b", "c"], [0.5, 0.5, 0.0])], "experiment_name string, variants array<string>, traffic_split array<double>")
     exposure = spark.createDataFrame([(v,) for v in "abc" * 10], "variant string")
     assert {r.variant: r.expected for r in ex.sample_ratio_mismatch(exposure, registry, "x").collect()} == {"a": 15.0, "b": 15.0, "c": 0.0}
+
+
+def test_false_alarms_stay_rare_when_read_daily(spark):
+    """Sixty experiments without any effect, each read on thirty days."""
+    rng = np.random.default_rng(4)
+    alarms = 0
+    for _ in range(60):
+        n = 3000
+        rows = pd.DataFrame({"variant": rng.choice(["control", "treatment"], n), "purchased": rng.random(n) < 0.1,
+                             "exposure_ts": pd.Timestamp("2025-01-01") + pd.to_timedelta(rng.integers(0, 30, n), "D")})
+        daily = rows.assign(day=rows.exposure_ts).groupby(["day", "variant"]).purchased.agg(["size", "sum"]).unstack().cumsum()
+        (nc, nt), (xc, xt) = daily["size"].to_numpy().T, daily["sum"].to_numpy().T
+        v = xc / nc * (1 - xc / nc) / nc + xt / nt * (1 - xt / nt) / nt
+        p = np.minimum(1, np.sqrt((v + 1e-4) / v) * np.exp(-1e-4 * (xt / nt - xc / nc) ** 2 / (2 * v * (v + 1e-4))))
+        alarms += p.min() < 0.05
+    last = ex.monitor_lift_daily(spark.createDataFrame(rows).selectExpr("variant", "cast(purchased as int) purchased", "cast(exposure_ts as timestamp_ntz) exposure_ts"))
+    assert np.allclose([r.p_value for r in last.orderBy("day").collect()], np.minimum.accumulate(p))
+    assert alarms <= 5
+
+
+def test_redrawn_quantiles_agree_with_a_bootstrap(spark):
+    rng = np.random.default_rng(3)
+    arms = {"control": np.round(rng.gamma(2, 20, 400), 0), "treatment": np.round(rng.gamma(2, 25, 300), 0)}
+    outcomes = spark.createDataFrame([(v, 1, float(x)) for v, xs in arms.items() for x in xs] + [("control", 0, 0.0), (None, 1, 5.0)],
+                                     "variant string, purchased int, revenue double")
+    got = {r["quantile"]: r for r in ex.revenue_quantile_lift(outcomes).collect()}
+    for q, r in got.items():
+        exact = [np.quantile(x, q, method="inverted_cdf") for x in arms.values()]
+        assert (r.control_buyers, r.treatment_buyers, r.control_revenue, r.treatment_revenue, r.difference) == (400, 300, *exact, exact[1] - exact[0])
+        redrawn = [np.quantile(rng.choice(x, (4000, len(x))), q, axis=1, method="inverted_cdf") for x in arms.values()]
+        differences = redrawn[1] - redrawn[0]
+        assert 0.005 <= (differences <= r.ci_low).mean() and (differences < r.ci_low).mean() <= 0.05
+        assert 0.005 <= (differences >= r.ci_high).mean() and (differences > r.ci_high).mean() <= 0.05
+    assert sorted(map(str, ex.revenue_quantile_lift(outcomes.repartition(5)).collect())) == sorted(map(str, got.values()))
+    empty = ex.revenue_quantile_lift(outcomes.where("variant = 'control'")).where("quantile = 0.5").first()
+    assert (empty.control_buyers, empty.treatment_buyers, empty.treatment_revenue, empty.difference, empty.ci_low) == (400, 0, None, None, None)
