@@ -30,7 +30,7 @@ COMMON = 1e-6
 BLOCK_BYTES = 200_000                 # text whose matrices are multiplied at a time
 JOINED = 500                          # pre-tokens encoded in a row
 ALIGNED = 10_000                      # pre-tokens aligned at a time
-SLICE_BYTES = 3_000_000               # text whose figures are added up at a time
+SLICE_BYTES = 500_000               # text whose figures are added up at a time
 # Where byte-level BPE cuts a text before it merges; the JSON files call it "use_regex".
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
