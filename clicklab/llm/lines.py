@@ -10,9 +10,11 @@ from clicklab.sources.scratch import Scratch
 MIN_CHARS = 20
 # Characters of a line for each edit by which a repeat of it may differ; see _edits.
 CHARS_PER_EDIT = 20
-# Lines that share a segment are compared in pairs up to this number; see _crowded_pairs.
+# From this number on, lines that share a segment and may differ by one edit are paired by
+# what is left of them without one character; see _crowded_pairs.
 CROWD = 20
-
+# Lines with a common key that one task compares with others; see _pairs_with_earlier.
+BLOCK = 2000
 
 # A side of a join up to this many numbers (8 bytes each) is sent to every executor.
 SMALL = 2_000_000
@@ -28,9 +30,9 @@ def _if_small(df: DataFrame, numbers: Column) -> DataFrame:
 def _edits(length: Column, per_edit: int) -> Column:
     """Edits by which a line may differ from a shorter or equally long one: one for every
     ``per_edit`` characters, and from four on with the square root of the length, as a
-    changed word or number doesn't grow with its line. At least one."""
+    changed word or number doesn't grow with its line."""
     root = F.floor(F.sqrt(length * 4 / F.lit(per_edit)))
-    return F.greatest(F.lit(1), F.least(F.floor(length / F.lit(per_edit)), root)).cast("int")
+    return F.least(F.floor(length / F.lit(per_edit)), root).cast("int")
 
 
 def _filed(places: DataFrame, min_chars: int, per_edit: int) -> DataFrame:
@@ -39,36 +41,49 @@ def _filed(places: DataFrame, min_chars: int, per_edit: int) -> DataFrame:
 
     Of k + 1 segments, k edits leave one as it is. Half of the segments are counted from
     the line's start, the others from its end, so that one of them is left whole and has
-    moved by no more places than there are segments before it on its side. All lines with
-    the same k have segments of one length; a line that a longer one with k + 1 can reach
-    is filed under k + 1 too. The lowest bit of a key tells whether k is one.
+    moved by no more places than there are segments before it on its side. Each segment
+    has so many characters to spare, and substrings are cut from it at the marks of a
+    sparse ruler, which has two marks at every distance up to its length: whatever the
+    move, two lines meet at the marks that far apart. That takes about k ** 1.5 keys a
+    line. All lines with the same k have segments of one length; a line that a longer one
+    with k + 1 can reach is filed under k + 1 too. The lowest bit of a key tells whether k
+    is one.
     """
     def shortest(k: Column) -> Column:
-        return F.greatest(F.lit(min_chars), F.when(k > 1, F.greatest(k * per_edit, F.ceil(k * k * per_edit / 4)))).cast("int")
+        return F.greatest(F.lit(min_chars), k * per_edit, F.ceil(k * k * per_edit / 4)).cast("int")
+
+    def spare(segments: Column) -> Column:
+        return F.floor(segments * (segments - 1) / 2).cast("int")
 
-    n, k, m, i, size = (F.col(c) for c in ("n", "k", "m", "i", "size"))
+    n, k, w, i, m, size, left = (F.col(c) for c in ("n", "k", "w", "i", "m", "size", "left"))
     own = _edits(n, per_edit)
-    left, right = F.floor(k / 2 + 1).cast("int"), F.floor((k + 1) / 2).cast("int")
-    # Segment i has 2 i + 1 places, so the places up to it number i * i. Those counted from
-    # the line's end have negative numbers.
-    place = F.when(m < 0, -m - 1).otherwise(m)
-    moved = place - i * i - i
-    start = F.when(m < 0, n - (i + 1) * size).otherwise(i * size) + moved
-    text = F.substring(F.col("line"), start + 1, size)
+
+    def segment(w: Column) -> Column:
+        i = F.when(w < left, w).otherwise(w - left)
+        before = i * size + spare(i)
+        return F.substring(F.col("line"), F.when(w < left, before).otherwise(n - before - size - i) + 1, size + i)
+
+    step = F.floor(F.sqrt(i + 1)).cast("int")
+    text = F.substring(F.col("segment"), m + 1, size)
     return (places.select("h1", "line", F.char_length("line").alias("n"))
                   .select("*", F.explode(F.when(shortest(own + 1) - n <= own + 1, F.array(own, own + 1))
-                                          .otherwise(F.array(own))).alias("k"))
-                  .select("*", F.floor(shortest(k) / (k + 1)).cast("int").alias("size"),
-                          F.explode(F.sequence(-right * right, left * left - 1)).alias("m"))
-                  .withColumn("i", F.floor(F.sqrt(place)).cast("int"))
-                  .select("h1", F.shiftleft(F.xxhash64(m < 0, k, i, text), 1).bitwiseOR((k == 1).cast("long")).alias("key")))
+                                          .otherwise(F.array(own))).alias("k")).where(k > 0)
+                  .withColumn("left", F.floor(k / 2 + 1).cast("int"))
+                  .withColumn("size", F.floor((shortest(k) - spare(left) - spare(k + 1 - left)) / (k + 1)).cast("int"))
+                  .select("h1", "k", "size", "left", F.posexplode(F.transform(F.sequence(F.lit(0), k), segment)).alias("w", "segment"))
+                  .withColumn("i", F.when(w < left, w).otherwise(w - left))
+                  .select("*", F.explode(F.sequence(F.lit(0), i)).alias("m"))
+                  .where((m < step) | (m == i) | ((m + 1) % step == 0))
+                  .select("h1", F.shiftleft(F.xxhash64(k, w, text), 1).bitwiseOR((k == 1).cast("long")).alias("key")))
 
 
 def _alike(line: Column) -> Column:
     """64 bits, of which one edit changes four at most: for each group of character pairs,
     whether the line has an odd number of them."""
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(line) - 1), F.lit(0).cast("long"), lambda bits, at: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(F.substring(line, at, F.lit(2))), F.lit(64)).cast("int"))))
+    chars = F.split(line, "")
+    return F.aggregate(F.arrays_zip(chars, F.slice(chars, F.lit(2), F.char_length(line))), F.lit(0).cast("long"),
+                       lambda bits, pair: bits.bitwiseXOR(F.call_function(
+                           "shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(pair), F.lit(64)).cast("int"))))
 
 
 def _crowded_pairs(lines: DataFrame) -> DataFrame:
@@ -91,6 +106,40 @@ def _crowded_pairs(lines: DataFrame) -> DataFrame:
     return replaced.unionByName(inserted).where("a != b")
 
 
+def _may_match(a: str, b: str, per_edit: int) -> Column:
+    """Whether the lengths and marks of two lines leave it possible that they match."""
+    edits = _edits(F.greatest(f"{a}.n", f"{b}.n"), per_edit)
+    return ((F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= edits)
+            & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= edits * 4))
+
+
+def _pairs_with_heads(met: DataFrame, per_edit: int) -> DataFrame:
+    """Candidate pairs of each line with one line for each of its keys.
+
+    That is the earliest of all lines with the key or, depending on the key, of a half, a
+    quarter and so on of them, so that a line that shares many keys with a large group
+    meets lines from all over it.
+    """
+    parts = F.call_function("shiftleft", F.lit(1), F.pmod(F.shiftright("key", 1), F.lit(8)).cast("int"))
+    part = F.pmod(F.xxhash64("h1", "key"), parts)
+    heads = met.groupBy("key").agg(F.min(F.struct((part != 0).alias("other"), "first", "h1", "n", "bits")).alias("head"))
+    return (met.alias("a").join(heads.select("key", "head.*").alias("b"), "key")
+               .where((F.col("a.h1") != F.col("b.h1")) & _may_match("a", "b", per_edit))
+               .select(F.col("a.h1").alias("a"), F.col("b.h1").alias("b")).distinct())
+
+
+def _pairs_with_earlier(met: DataFrame, sizes: DataFrame, found: DataFrame, per_edit: int) -> DataFrame:
+    """Candidate pairs of each line that isn't in ``found`` with all earlier ones that share
+    a key. The lines of a key are dealt into blocks of about ``BLOCK``, each joined apart."""
+    sized = met.join(sizes.where("count > 2").select("key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")), "key")
+    later = (sized.join(found.select("h1").distinct(), "h1", "left_anti")
+                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    earlier = sized.withColumn("block", F.pmod(F.col("h1"), F.col("blocks")).cast("int"))
+    return (later.alias("a").join(earlier.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.block") == F.col("b.block"))
+                                  & (F.col("b.first") < F.col("a.first")) & _may_match("a", "b", per_edit))
+                 .select(F.col("a.h1").alias("a"), F.col("b.h1").alias("b")).distinct())
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         min_chars: int = MIN_CHARS, most: float = 1.0,
                         chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
@@ -123,33 +172,31 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     shared = (filed.groupBy("key").agg(F.min("h1").alias("lo"), F.max("h1").alias("hi"))
                    .where("lo != hi").select("key"))
     shared = scratch.keep(shared, "shared")
-    met = scratch.keep(filed.join(_if_small(shared, F.lit(1)), "key").distinct(), "met")
-    sizes = met.groupBy("key").count()
-    few_lines = scratch.keep(met.select("h1").distinct(), "few_lines")
+    keys = scratch.keep(filed.join(_if_small(shared, F.lit(1)), "key").distinct(), "keys")
+    few_lines = scratch.keep(keys.select("h1").distinct(), "few_lines")
     suspects = scratch.keep(
         places.join(_if_small(few_lines, F.lit(1)), "h1").groupBy("h1", "h2").agg(F.any_value("line").alias("line"))
-              .join(lines.drop("n"), ["h1", "h2"]), "suspects")
-    few = met.join(sizes.where(F.col("count") <= CROWD), "key").select("key", "h1")
-    pairs = (few.select("key", F.col("h1").alias("a")).join(few.select("key", F.col("h1").alias("b")), "key")
-                .where("a < b").select("a", "b"))
-    crowd = scratch.keep(met.join(sizes.where(F.col("count") > CROWD), "key").select("key", "h1"), "crowd")
-    one_edit = F.col("key").bitwiseAND(F.lit(1)) == 1
-    pairs = pairs.unionByName(_crowded_pairs(suspects.join(crowd.where(one_edit).select("h1").distinct(), "h1", "left_semi")))
-    # With more edits all pairs of a crowd count, but few of them are enough alike to be read.
-    marks = scratch.keep(suspects.join(crowd.where(~one_edit).select("h1").distinct(), "h1", "left_semi")
-                                 .select("h1", F.char_length("line").alias("n"), _alike(F.col("line")).alias("bits")), "marks")
-    crowd = crowd.where(~one_edit).join(marks, "h1")
-    edits = _edits(F.greatest("a.n", "b.n"), chars_per_edit)
-    pairs = pairs.unionByName(
-        crowd.alias("a").join(crowd.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.h1") < F.col("b.h1"))
-                              & (F.abs(F.col("a.n") - F.col("b.n")) <= edits)
-                              & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= edits * 4))
-             .select(F.col("a.h1").alias("a"), F.col("b.h1").alias("b"))).distinct()
-    later = (pairs.join(suspects.select(F.col("h1").alias("a"), F.struct("h1", "h2", "line", "first").alias("x")), "a")
-                  .join(suspects.select(F.col("h1").alias("b"), F.struct("h1", "h2", "line", "first").alias("y")), "b")
-                  .select(F.col("x").alias("a"), F.col("y").alias("b")).where(near)
-                  .select(F.greatest(F.struct("a.first", "a.h1", "a.h2"), F.struct("b.first", "b.h1", "b.h2")).alias("l"))
-                  .select("l.h1", "l.h2").distinct().withColumn("near", F.lit(True)))
+              .join(lines.drop("n"), ["h1", "h2"])
+              .select("*", F.char_length("line").alias("n"), _alike(F.col("line")).alias("bits")), "suspects")
+
+    def later_ones(pairs: DataFrame) -> DataFrame:
+        """(h1, h2) of the later line of each pair that matches."""
+        line = F.struct("h1", "h2", "line", "first")
+        return (pairs.join(suspects.select(F.col("h1").alias("a"), line.alias("x")), "a")
+                     .join(suspects.select(F.col("h1").alias("b"), line.alias("y")), "b")
+                     .select(F.col("x").alias("a"), F.col("y").alias("b")).where(near)
+                     .select(F.greatest(F.struct("a.first", "a.h1", "a.h2"), F.struct("b.first", "b.h1", "b.h2")).alias("l"))
+                     .select("l.h1", "l.h2").distinct())
+
+    sizes = scratch.keep(keys.groupBy("key").count(), "sizes")
+    crowded = (F.col("count") > CROWD) & (F.col("key").bitwiseAND(F.lit(1)) == 1)
+    crowd = keys.join(sizes.where(crowded), "key").select("h1").distinct()
+    sizes = sizes.where(~crowded)
+    met = scratch.keep(keys.join(sizes.select("key"), "key").join(suspects.select("h1", "first", "n", "bits"), "h1"), "met")
+    found = scratch.keep(later_ones(_pairs_with_heads(met, chars_per_edit).unionByName(
+        _crowded_pairs(suspects.join(crowd, "h1", "left_semi"))).distinct()), "found")
+    rest = later_ones(_pairs_with_earlier(met, sizes, found, chars_per_edit))
+    later = found.unionByName(rest).distinct().withColumn("near", F.lit(True))
     marked = scratch.keep(lines.join(later, ["h1", "h2"], "left")
                                .where((F.col("n") > 1) | F.col("near")), "marked")
 
