@@ -13,6 +13,9 @@ CHARS_PER_EDIT = 20
 # From this number on, lines that share a segment and may differ by one edit are paired by
 # what is left of them without one character; see _crowded_pairs.
 CROWD = 20
+# Characters that are counted to tell lines apart before they are compared. Any will do;
+# those that are frequent in the texts save most comparisons.
+LETTERS = "etaoinshrdlu "
 # Lines with a common key that one task compares with others; see _pairs_with_earlier.
 BLOCK = 2000
 
@@ -77,13 +80,10 @@ def _filed(places: DataFrame, min_chars: int, per_edit: int) -> DataFrame:
                   .select("h1", F.shiftleft(F.xxhash64(k, w, text), 1).bitwiseOR((k == 1).cast("long")).alias("key")))
 
 
-def _alike(line: Column) -> Column:
-    """64 bits, of which one edit changes four at most: for each group of character pairs,
-    whether the line has an odd number of them."""
-    chars = F.split(line, "")
-    return F.aggregate(F.arrays_zip(chars, F.slice(chars, F.lit(2), F.char_length(line))), F.lit(0).cast("long"),
-                       lambda bits, pair: bits.bitwiseXOR(F.call_function(
-                           "shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(pair), F.lit(64)).cast("int"))))
+def _letters(line: Column) -> Column:
+    """How often the line has each of ``LETTERS``. An edit changes two counts by one at most."""
+    return F.struct(*((F.char_length(line) - F.char_length(F.replace(line, F.lit(c), F.lit("")))).alias(f"c{k}")
+                      for k, c in enumerate(LETTERS)))
 
 
 def _crowded_pairs(lines: DataFrame) -> DataFrame:
@@ -107,10 +107,10 @@ def _crowded_pairs(lines: DataFrame) -> DataFrame:
 
 
 def _may_match(a: str, b: str, per_edit: int) -> Column:
-    """Whether the lengths and marks of two lines leave it possible that they match."""
+    """Whether the lengths and letters of two lines leave it possible that they match."""
     edits = _edits(F.greatest(f"{a}.n", f"{b}.n"), per_edit)
-    return ((F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= edits)
-            & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= edits * 4))
+    apart = [F.abs(F.col(f"{a}.letters.c{k}") - F.col(f"{b}.letters.c{k}")) for k in range(len(LETTERS))]
+    return (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= edits) & (sum(apart[1:], apart[0]) <= edits * 2)
 
 
 def _pairs_with_heads(met: DataFrame, per_edit: int) -> DataFrame:
@@ -122,7 +122,7 @@ def _pairs_with_heads(met: DataFrame, per_edit: int) -> DataFrame:
     """
     parts = F.call_function("shiftleft", F.lit(1), F.pmod(F.shiftright("key", 1), F.lit(8)).cast("int"))
     part = F.pmod(F.xxhash64("h1", "key"), parts)
-    heads = met.groupBy("key").agg(F.min(F.struct((part != 0).alias("other"), "first", "h1", "n", "bits")).alias("head"))
+    heads = met.groupBy("key").agg(F.min(F.struct((part != 0).alias("other"), "first", "h1", "n", "letters")).alias("head"))
     return (met.alias("a").join(heads.select("key", "head.*").alias("b"), "key")
                .where((F.col("a.h1") != F.col("b.h1")) & _may_match("a", "b", per_edit))
                .select(F.col("a.h1").alias("a"), F.col("b.h1").alias("b")).distinct())
@@ -150,14 +150,16 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     is few edits (characters put in, taken out or replaced) away, whether that one stays
     or not. The longer line's length gives their number: one for every ``chars_per_edit``
     characters, and fewer in long lines (by default 1 from 20 characters on, 3 from 60, 6
-    from 180, 10 from 500). Lines end at "\\n"; those with fewer than ``min_chars`` characters, such as
+    from 180, 10 from 500); lines shorter than that only when they are equal. Lines end at "\\n"; those with fewer than ``min_chars`` characters, such as
     blank lines and brackets, always stay. A null text stays null and a null id comes
     first. Rows that repeat both id and text are one document. A text that would lose more
     than the share ``most`` of its characters is left whole. Columns named as the new
     ones are replaced; all others pass through.
 
     Equal lines are grouped by a 128-bit hash. Only lines that share a segment with a
-    different line are compared as texts, by Spark's edit distance with a threshold.
+    different line are compared as texts, by Spark's edit distance with a threshold: first
+    with one line for each key, then, if none of those matches, with all earlier ones.
+    Comparing two lines that may match takes time with the square of their length.
     """
     scratch = Scratch(docs.sparkSession, "drop_repeated_lines")
     text, a, b = F.col(text_col), F.col("a.line"), F.col("b.line")
@@ -177,13 +179,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     suspects = scratch.keep(
         places.join(_if_small(few_lines, F.lit(1)), "h1").groupBy("h1", "h2").agg(F.any_value("line").alias("line"))
               .join(lines.drop("n"), ["h1", "h2"])
-              .select("*", F.char_length("line").alias("n"), _alike(F.col("line")).alias("bits")), "suspects")
+              .select("*", F.char_length("line").alias("n"), _letters(F.col("line")).alias("letters")), "suspects")
 
     def later_ones(pairs: DataFrame) -> DataFrame:
         """(h1, h2) of the later line of each pair that matches."""
         line = F.struct("h1", "h2", "line", "first")
-        return (pairs.join(suspects.select(F.col("h1").alias("a"), line.alias("x")), "a")
-                     .join(suspects.select(F.col("h1").alias("b"), line.alias("y")), "b")
+        # A sort-merge join deals the comparisons evenly, however few bytes the pairs have.
+        return (pairs.join(suspects.select(F.col("h1").alias("b"), line.alias("y")), "b")
+                     .join(suspects.select(F.col("h1").alias("a"), line.alias("x")).hint("merge"), "a")
                      .select(F.col("x").alias("a"), F.col("y").alias("b")).where(near)
                      .select(F.greatest(F.struct("a.first", "a.h1", "a.h2"), F.struct("b.first", "b.h1", "b.h2")).alias("l"))
                      .select("l.h1", "l.h2").distinct())
@@ -192,7 +195,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     crowded = (F.col("count") > CROWD) & (F.col("key").bitwiseAND(F.lit(1)) == 1)
     crowd = keys.join(sizes.where(crowded), "key").select("h1").distinct()
     sizes = sizes.where(~crowded)
-    met = scratch.keep(keys.join(sizes.select("key"), "key").join(suspects.select("h1", "first", "n", "bits"), "h1"), "met")
+    met = scratch.keep(keys.join(sizes.select("key"), "key").join(suspects.select("h1", "first", "n", "letters"), "h1"), "met")
     found = scratch.keep(later_ones(_pairs_with_heads(met, chars_per_edit).unionByName(
         _crowded_pairs(suspects.join(crowd, "h1", "left_semi"))).distinct()), "found")
     rest = later_ones(_pairs_with_earlier(met, sizes, found, chars_per_edit))
