@@ -5,9 +5,9 @@ flush, in arrival order). Each job reads it with the file source, applies the sa
 cleaning expressions as the batch job, and keeps its progress in a checkpoint folder
 so a stopped job resumes where it left off without losing or repeating rows:
 
-* file sinks (clean events, quarantine, first-seen user-days) commit through their
-  metadata log, so readers only ever see whole micro-batches;
-* stateful aggregations keep their state in the checkpoint and write full snapshots;
-* mart-style outputs are upserted per micro-batch, idempotently, so a replayed batch
-  rewrites the same rows.
+* file sinks (clean events, quarantine) commit through their metadata log, so readers only
+  ever see whole micro-batches;
+* running counts keep their state in the checkpoint and write full snapshots;
+* marts, sessions and daily users append what each micro-batch changes to a folder of its
+  own, which a replayed batch replaces, and are put together when they are read.
 """
