@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +18,6 @@ DICTIONARY_BYTES = 1 << 17
 LEVEL = 3
 # Texts of about this size or less lean on the share of good texts.
 SHORT_BYTES = 200
-SAMPLE_CHARS = 8000
 
 
 def _pieces(text: str | None) -> list[bytes]:
@@ -56,8 +56,16 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.differences(texts) @ np.array(self.weights), -500, 500)))
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    samples = [p for t in texts for p in _pieces(t)]
+def _shuffled_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pieces of each whole text, numbered in an order that the text's checksum draws."""
+    for batch in batches:
+        for label, text in zip(batch["label"], batch["text"]):
+            pieces = _pieces(text)
+            random.Random(zlib.crc32(b"".join(pieces))).shuffle(pieces)
+            yield pd.DataFrame({"label": label, "turn": range(len(pieces)), "piece": pieces})
+
+
+def _dictionary(samples: list[bytes]) -> bytes:
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:                        # too few samples to train on
@@ -78,35 +86,47 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.01) -> np.ndarray
     return w / scale
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_texts: int = 3000, id_col: str = "doc_id",
-                text_col: str = "text", label_col: str = "quality") -> QualityModel:
-    """Fit on the texts of at most ``max_texts`` good (label 1) and as many bad (0) ids,
-    chosen by hash, and on ``SAMPLE_CHARS`` characters of each from a place that the hash
-    gives. Other labels, null ones included, and null texts are ignored. Of several texts with one id, the smallest counts.
+def fit_quality(docs: DataFrame, labels: DataFrame, max_texts: int = 3000, max_pieces: int = 4000,
+                id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
+    """Fit on the whole texts of at most ``max_texts`` good (label 1) and as many bad (0) ids,
+    chosen by hash. Other labels, null ones included, and null or empty texts are ignored. Of
+    several texts with one id, the smallest counts.
 
-    Half of the texts make the dictionaries. The other half, which the dictionaries have
-    not seen, calibrates the score. Without texts of both kinds every score is the share
-    of good texts, smoothed by one text of each kind.
+    About half of the texts make the dictionaries, from at most ``max_pieces`` pieces of
+    ``PIECE_BYTES`` of each kind: one from anywhere in every text before a second from any,
+    so that long texts don't crowd out the others. The other half, which the dictionaries
+    have not seen, calibrates the score. Where a half lacks texts of one kind, every
+    score is the share of good texts, smoothed by one text of each kind.
     """
-    own = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    own = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     first, second = (own.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(max_texts) for k in (0, 1))
-    text = F.col("text")
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.char_length(text) - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
     # The chosen ids are few by their limit, so the documents stay where they are.
-    picked = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(text.isNotNull())
+    picked = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text != ''")
                   .join(F.broadcast(first.unionByName(second)), "id")
-                  .select("id", "label", F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text"))
-                  .groupBy("id", "label").agg(F.min("text").alias("text")).collect())
-    texts = [sorted(r.text for r in picked if r.label == k) for k in (0, 1)]
-    for t in texts:
-        random.Random(7).shuffle(t)
-    if min(map(len, texts)) < 2:
-        share = (len(texts[1]) + 1) / (len(texts[0]) + len(texts[1]) + 2)
-        return QualityModel(b"", b"", (float(np.log(share / (1 - share))), 0.0, 0.0))
-    model = QualityModel(*(_dictionary(t[::2]) for t in texts), (0.0, 0.0, 0.0))
-    x = np.concatenate([model.differences(t[1::2]) for t in texts])
-    y = np.repeat([0.0, 1.0], [len(t[1::2]) for t in texts])
-    return QualityModel(model.bad, model.good, tuple(_logistic(x, y).tolist()))
+                  .groupBy("id", "label").agg(F.min("text").alias("text")).persist())
+    half = F.pmod(F.xxhash64(F.lit("half"), "id"), F.lit(2))
+    pieces = (picked.where(half == 0).select("label", "text")
+                    .mapInPandas(_shuffled_pieces, "label int, turn int, piece binary"))
+    samples = [[bytes(r.piece) for r in pieces.where(F.col("label") == k)
+                .orderBy("turn", F.xxhash64("piece"), "piece").limit(max_pieces).collect()] for k in (0, 1)]
+    model = QualityModel(*map(_dictionary, samples), (0.0, 0.0, 0.0)) if all(samples) else None
+    seen = []
+    if model:
+        @F.pandas_udf("array<double>")
+        def differences(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for texts in batches:
+                yield pd.Series(list(model.differences(texts)))
+
+        seen = sorted((r.label, r.x) for r in picked.where(half == 1).select("label", differences("text").alias("x")).collect())
+    if len({label for label, _ in seen}) < 2:
+        counts = {r["label"]: r["count"] for r in picked.groupBy("label").count().collect()}
+        share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
+        fitted = QualityModel(b"", b"", (float(np.log(share / (1 - share))), 0.0, 0.0))
+    else:
+        y, x = (np.array(values, dtype=float) for values in zip(*seen))
+        fitted = QualityModel(model.bad, model.good, tuple(_logistic(x, y).tolist()))
+    picked.unpersist()
+    return fitted
 
 
 def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:

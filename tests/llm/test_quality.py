@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,3 +36,18 @@ def test_odd_tables(spark):
     few = spark.createDataFrame([(k, f"text {k} {'!' * 9 * (k % 2)}", k % 2, None, None, None) for k in range(12)], SCHEMA)
     assert all(0 <= r.score <= 1 for r in with_quality(docs, fit_quality(few, few)).collect())
     assert with_quality(docs.limit(0), fit_quality(few, few)).count() == 0
+
+
+def test_every_part_of_a_long_text_counts(spark, words):
+    """The two kinds differ only in the last tenth of their long texts."""
+    start = " ".join(words(9000, 1))
+    kinds = [words(300, 2), words(300, 3)]
+
+    def ending(k: int) -> str:
+        draw = random.Random(k)
+        return " ".join(draw.choice(kinds[k % 2]) for _ in range(1000))
+
+    docs = spark.createDataFrame([(k, start + " " + ending(k), k % 2) for k in range(60)], "doc_id long, text string, quality int")
+    model = fit_quality(docs, docs)
+    new = spark.createDataFrame([(k, ending(k)) for k in range(60, 80)], "doc_id long, text string")
+    assert all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in with_quality(new, model).collect())
