@@ -66,6 +66,8 @@ def _shuffled_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _dictionary(samples: list[bytes]) -> bytes:
+    # The trainer tests its choices on the last samples, which must be like the others.
+    random.Random(7).shuffle(samples)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:                        # too few samples to train on
