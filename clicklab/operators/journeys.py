@@ -22,10 +22,15 @@ def session_event_flow(clean: DataFrame) -> DataFrame:
     run by their smallest readable id, then by name. A step from ``(entry)`` leads to the
     first event and one to ``(exit)`` from the last. ``share`` is out of all steps of the
     variant that leave the same event.
+
+    Joining the variants, collapsing the events and ordering the sessions each hold a part
+    of the rows in memory, so even parts are dealt anew between them.
     """
     visit = ["user_id", "session_id"]
-    events = (clean.groupBy(*visit, "event_ts", "event_name")
-                   .agg(F.min(to_id("event_id")).alias("_id"), F.min("variant").alias("variant")))
+    events = (clean.select(*visit, "event_ts", "event_name", to_id("event_id").alias("_id"), "variant")
+                   .hint("rebalance", *visit, "event_ts")
+                   .groupBy(*visit, "event_ts", "event_name")
+                   .agg(F.min("_id").alias("_id"), F.min("variant").alias("variant")))
     order = Window.partitionBy(*visit).orderBy("event_ts", F.asc_nulls_last("_id"), "event_name")
     before, after = F.lag("event_name").over(order), F.lead("event_name").over(order)
     near = events.select("variant", "event_name", F.coalesce(before, F.lit(ENTRY)).alias("_before"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from clicklab.operators.cleaning import RAW_EVENT_COLUMNS, deduplicate_event_log
+from clicklab.operators.journeys import session_event_flow
 
 
 def _first_exchange(df) -> str:
@@ -15,3 +16,11 @@ def test_raw_log_is_dealt_evenly_before_it_is_sorted(spark):
     raw = spark.range(10).selectExpr(*(f"string(id % 3) AS {c}" for c in RAW_EVENT_COLUMNS)).coalesce(1)
     assert "REBALANCE" in _first_exchange(deduplicate_event_log(raw))
     assert deduplicate_event_log(raw).count() == 3
+
+
+def test_events_are_dealt_anew_before_a_session_is_put_in_order(spark):
+    clean = spark.createDataFrame([(1, 1, "a", "1", "x"), (1, 1, "b", "2", "x")],
+                                  "user_id long, session_id long, event_name string, event_id string, variant string")
+    flow = session_event_flow(clean.selectExpr("*", "timestamp_ntz'2025-01-01 00:00:00' AS event_ts"))
+    assert "REBALANCE" in _first_exchange(flow)
+    assert {(r.from_event, r.to_event) for r in flow.collect()} == {("(entry)", "a"), ("a", "b"), ("b", "(exit)")}
