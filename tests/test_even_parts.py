@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from clicklab.operators.cleaning import RAW_EVENT_COLUMNS, deduplicate_event_log
 from clicklab.operators.journeys import session_event_flow
+from clicklab.sources import write_csv
 
 
 def _first_exchange(df) -> str:
@@ -24,3 +25,9 @@ def test_events_are_dealt_anew_before_a_session_is_put_in_order(spark):
     flow = session_event_flow(clean.selectExpr("*", "timestamp_ntz'2025-01-01 00:00:00' AS event_ts"))
     assert "REBALANCE" in _first_exchange(flow)
     assert {(r.from_event, r.to_event) for r in flow.collect()} == {("(entry)", "a"), ("a", "b"), ("b", "(exit)")}
+
+
+def test_csv_files_stay_small_enough_for_one_reader(spark, tmp_path):
+    write_csv(spark.range(250).coalesce(1), f"{tmp_path}/csv", file_rows=100)
+    rows = [len(f.read_text().splitlines()) - 1 for f in (tmp_path / "csv").glob("part-*")]
+    assert sorted(rows) == [50, 100, 100]
