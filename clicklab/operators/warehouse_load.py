@@ -57,26 +57,27 @@ def _typed(df: DataFrame, column: str, kind: str) -> Column:
 
 
 def check_rows(raw: DataFrame, table: WarehouseTable, loaded_keys: Mapping[str, DataFrame]) -> DataFrame:
-    """A row for each raw row: ``row``, a number that is its own; ``raw``, its text as JSON;
+    """A row for each raw row: ``row``, a number that is its own; ``raw``, its raw columns;
     ``outcome``, why it is rejected, or NULL if only its key is left to check; and the
-    table's typed columns.
+    typed columns of the key. The others are typed by :func:`typed_rows` when the rows are
+    loaded, so that no value is shuffled and written in two forms.
 
     ``loaded_keys`` holds the keys (one column ``key``, each once) of the raw tables that the
     table refers to. A NULL reference has no parent to miss; an unreadable one is unknown.
     """
     missing, broken = (sum((F.coalesce(c, F.lit(False)).cast("int") for c in rules.values()), F.lit(0)) > 0
                        for rules in (missing_values(raw, table.raw), value_rules(raw, table.raw)))
-    rows = raw.select(F.to_json(F.struct(*raw.columns)).alias("raw"),
+    rows = raw.select(F.struct(*raw.columns).alias("raw"),
                       F.when(missing, "missing_value").when(broken, "broken_rule").alias("outcome"),
                       *(F.col(c).isNotNull().alias(f"_refers_{c}") for c in table.parents),
-                      *(_typed(raw, c, kind).alias(c) for c, kind in table.columns.items()))
+                      *(_typed(raw, c, kind).alias(c) for c, kind in table.columns.items() if c in (*table.key, *table.parents)))
     orphan = F.lit(False)
     for column, parent in table.parents.items():
         known = loaded_keys[parent].select(F.col("key").alias(column), F.lit(True).alias(f"_known_{column}"))
         rows = rows.join(known, column, "left")
         orphan = orphan | (F.col(f"_refers_{column}") & F.col(f"_known_{column}").isNull())
     return rows.select(F.monotonically_increasing_id().alias("row"), "raw",
-                       F.coalesce("outcome", F.when(orphan, "unknown_parent")).alias("outcome"), *table.columns)
+                       F.coalesce("outcome", F.when(orphan, "unknown_parent")).alias("outcome"), *table.key)
 
 
 def settle_keys(checked: DataFrame, table: WarehouseTable) -> DataFrame:
@@ -90,3 +91,9 @@ def settle_keys(checked: DataFrame, table: WarehouseTable) -> DataFrame:
                     .select("row", F.lit("loaded").alias("_first")))
     return (checked.join(first, "row", "left")
                    .withColumn("outcome", F.coalesce("outcome", "_first", F.lit("repeated_key"))).drop("_first"))
+
+
+def typed_rows(settled: DataFrame, table: WarehouseTable) -> DataFrame:
+    """The loaded rows of :func:`settle_keys` with the table's typed columns."""
+    raw = settled.where("outcome = 'loaded'").select("raw.*")
+    return raw.select(*(_typed(raw, c, kind).alias(c) for c, kind in table.columns.items()))

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from clicklab.operators.warehouse_load import WAREHOUSE_TABLES, check_rows
 from clicklab.plans.warehouse import load_warehouse_tables, read_outcomes_in_parts
 from clicklab.sources import CatalogWarehouse
 from clicklab.sources.warehouse import bounds_query, range_predicates
@@ -60,6 +61,15 @@ def test_rejected_parents_reject_their_children(spark, shop, tmp_path):
         ("e", "broken_rule"), ("f", "missing_value")}
 
 
+def test_checked_rows_hold_each_value_once(spark, shop):
+    users, *_, events = WAREHOUSE_TABLES
+    keys = {t.raw: spark.range(20).select(F.col("id").alias("key")) for t in WAREHOUSE_TABLES}
+    checked = check_rows(spark.read.parquet(f"{shop}/event_log.parquet"), events, keys)
+    assert checked.columns == ["row", "raw", "outcome", "event_id"]
+    assert checked.select("raw.*").count() == len(EVENTS)
+    assert check_rows(spark.read.parquet(f"{shop}/shop_users.parquet"), users, keys).columns == ["row", "raw", "outcome", "user_id"]
+
+
 def test_ranges_hold_every_value_once():
     con = duckdb.connect()
     rng = random.Random(2)
