@@ -73,6 +73,24 @@ def test_a_changed_word_or_number_is_a_repeat(spark, words):
     assert [r.text for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == [first, "", "", other]
 
 
+def test_common_ends_are_not_compared(spark, words):
+    text = " ".join(words(400, 1))
+    at = len(text) // 3
+    pairs = [(text, text[:at] + "xyz" + text[at + 5:]), (text, text), (text, text[:at]), ("ä" * 70, "ä" * 64), ("", text), ("ab", "ba")]
+    pairs = spark.createDataFrame([(k, *p, *p) for k, p in enumerate(pairs)], "k int, a string, b string, x string, y string")
+    got = (lines._without_common_ends(pairs, "x", "y")
+           .selectExpr("levenshtein(a, b) = levenshtein(x, y)", "length(x)", "length(y)").toDF("same", "x", "y").orderBy("k").collect())
+    assert all(r.same for r in got)
+    assert max(got[0].x, got[0].y) < len(text) / 8
+
+
+def test_very_long_lines(spark, words):
+    # Comparing two such lines from end to end would take minutes.
+    text = " ".join(words(60_000, 1))
+    docs = spark.createDataFrame([(k, t, 1, "x", "y") for k, t in enumerate((text, text[:99_999] + "#" + text[100_001:]))], SCHEMA)
+    assert [r.text for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == [text, ""]
+
+
 def test_odd_tables(spark):
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
     line = "a line that is long enough"
